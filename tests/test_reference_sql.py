@@ -1,0 +1,106 @@
+"""Each report against its reference SQL run by DuckDB over the same Parquet files.
+
+Runs on the small scale and on the copy with nulls, repeated rows and repeated keys.
+"""
+
+import math
+from datetime import date, datetime
+
+import duckdb
+import pytest
+
+from clicktrail.operators import reference_sql
+from clicktrail.plans import reports
+
+NAMES = [
+    "attribute_visitors",
+    "attribute_converters",
+    "attribute_non_organic",
+    "attribute_drop_stale",
+    "spend_by_platform_day",
+    "spend_non_organic",
+    "spend_by_day",
+    "spend_detail",
+    "total_spend",
+    "spend_yandex",
+    "spend_vk",
+    "spend_by_source",
+    "channel_mart",
+    "channel_mart_range",
+    "daily_outcomes",
+    "campaign_ledger",
+    "campaign_summary",
+    "unmatched_spend",
+    "attributed_totals",
+    "weekly_visitors_by_source",
+    "conversion_rates",
+    "attributed_cost_revenue",
+    "unit_economics",
+    "unit_economics_by_source",
+    "cpu_by_medium",
+    "cpl_by_medium",
+    "cppu_by_medium",
+    "roi_by_medium",
+    "cpu_by_campaign",
+    "cpl_by_campaign",
+    "cppu_by_campaign",
+    "roi_by_campaign",
+    "cost_revenue_by_source",
+    "top_campaign_days",
+    "top_attributed_leads",
+    "traffic_by_day",
+    "total_visits",
+    "unique_visitors",
+    "visits_by_day",
+    "visits_by_week",
+    "visits_by_weekday",
+    "top_sources",
+    "visits_by_medium",
+    "organic_vs_spend",
+    "lead_facts",
+    "total_leads",
+    "total_purchases",
+    "lead_purchase_rate",
+    "total_revenue",
+    "average_order_value",
+    "revenue_by_day",
+    "funnel",
+    "leads_by_close_date",
+    "days_to_close",
+]
+
+
+def duck(location):
+    con = duckdb.connect()
+    for table in ("sessions", "leads", "vk_ads", "ya_ads"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{location}/{table}.parquet')")
+    return con
+
+
+def normal(value):
+    if isinstance(value, float) and math.isnan(value):
+        return "nan"
+    if isinstance(value, (datetime, date)):
+        return value.isoformat()
+    return value
+
+
+def bag(rows):
+    return sorted((tuple(normal(v) for v in r) for r in rows), key=repr)
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def location(request, data_dir):
+    return str(data_dir / request.param)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, location, name):
+    df = getattr(reports, name)(spark, location)
+    sql = getattr(reference_sql, f"{name.upper()}_SQL")
+    con = duck(location)
+    result = con.execute(sql)
+    expected_columns = [d[0] for d in result.description]
+    expected = result.fetchall()
+    assert df.columns == expected_columns
+    assert bag(df.collect()) == bag(expected)
