@@ -113,6 +113,15 @@ def _with_lead(visits: DataFrame, chosen: DataFrame, how: str = "left") -> DataF
     )
 
 
+def credit_leads(visits: DataFrame, leads: DataFrame) -> DataFrame:
+    """Attach to each :func:`latest_session` row the earliest lead created at or after it.
+
+    Returns the attributed columns (visitor_id, visit_date, utm_*, lead fields);
+    lead fields are NULL where no such lead exists.
+    """
+    return _with_lead(visits, first_lead_after(visits, leads)).select(*ATTRIBUTED_COLUMNS)
+
+
 def attribute_visitors(
     sessions: DataFrame, leads: DataFrame, paid: Iterable[str] = PAID_MEDIUMS
 ) -> DataFrame:
@@ -122,8 +131,7 @@ def attribute_visitors(
     paid sessions without a visitor_id. Lead columns are NULL when no lead of
     the visitor is created at or after the click. Later unpaid visits are ignored.
     """
-    visits = latest_session(paid_sessions(sessions, paid))
-    return _with_lead(visits, first_lead_after(visits, leads)).select(*ATTRIBUTED_COLUMNS)
+    return credit_leads(latest_session(paid_sessions(sessions, paid)), leads)
 
 
 def attribute_non_organic(

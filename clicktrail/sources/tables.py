@@ -10,6 +10,7 @@ select only the declared columns, so later projections prune the scan further.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,9 +56,15 @@ def _conform(field: T.StructField, actual: T.DataType, table: str) -> Column:
     )
 
 
-def read_typed(spark: SparkSession, location: str, schema: T.StructType, table: str) -> DataFrame:
-    """Read Parquet files at ``location`` as ``schema``, failing on any mismatch."""
-    raw = spark.read.parquet(location)
+def read_typed(
+    spark: SparkSession, location: str | Sequence[str], schema: T.StructType, table: str
+) -> DataFrame:
+    """Read Parquet files at ``location`` (a path, or a list of files) as ``schema``.
+
+    Fails on any mismatch between the files' schema and the declared one.
+    """
+    paths = [location] if isinstance(location, str) else list(location)
+    raw = spark.read.parquet(*paths)
     actual = {f.name: f.dataType for f in raw.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in actual]
     if missing:
