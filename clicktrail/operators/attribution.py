@@ -54,24 +54,40 @@ def paid_sessions(sessions: DataFrame, paid: Iterable[str] = PAID_MEDIUMS) -> Da
     return sessions.filter(F.col("medium").isin(list(paid)))
 
 
+def _session_struct() -> Column:
+    """Orders sessions by recency: a NULL visit_date first (latest), then time, then tags.
+
+    The visitor_id rides along as the last field, so callers read it from the
+    aggregate's result instead of from the grouping key. Filters on it (such
+    as the NULL test a join adds) then stay above the aggregate, every use of
+    the per-visitor table has the same plan below it, and Spark computes the
+    aggregate's shuffle once and reuses it instead of scanning sessions again.
+    """
+    return F.struct(
+        latest_first(F.col("visit_date")).alias("undated"),
+        F.col("visit_date"),
+        F.col("source"),
+        F.col("medium"),
+        F.col("campaign"),
+        F.col("visitor_id"),
+    )
+
+
+def _session_fields(struct_name: str) -> list[Column]:
+    return [
+        F.col(f"{struct_name}.{name}").alias(name)
+        for name in ("visitor_id", "visit_date", "source", "medium", "campaign")
+    ]
+
+
 def latest_session(sessions: DataFrame) -> DataFrame:
     """One row per visitor_id (all NULL ids form one group): the latest of ``sessions``.
 
     Returns visitor_id, visit_date, source, medium, campaign. A NULL visit_date
     counts as the latest; repeated rows change nothing.
     """
-    last = F.max(
-        F.struct(
-            latest_first(F.col("visit_date")).alias("undated"),
-            F.col("visit_date"),
-            F.col("source"),
-            F.col("medium"),
-            F.col("campaign"),
-        )
-    ).alias("last")
-    return sessions.groupBy("visitor_id").agg(last).select(
-        "visitor_id", "last.visit_date", "last.source", "last.medium", "last.campaign"
-    )
+    last = F.max(_session_struct()).alias("last")
+    return sessions.groupBy("visitor_id").agg(last).select(*_session_fields("last"))
 
 
 def _dated_leads(leads: DataFrame) -> DataFrame:
@@ -179,17 +195,21 @@ def attribute_converters(
     marked = paid_sessions(sessions, paid).join(bound, "visitor_id", "left")
     pairs_with_lead = F.coalesce(F.col("visit_date") <= F.col("last_lead_at"), F.lit(False))
 
-    visits = latest_session(marked.filter(pairs_with_lead))
+    # One pass per visitor: the latest paired session and the latest unpaired one.
+    per_visitor = marked.groupBy("visitor_id").agg(
+        F.max(F.when(pairs_with_lead, _session_struct())).alias("paired"),
+        F.max(F.when(~pairs_with_lead, _session_struct())).alias("unpaired"),
+    )
+    visits = per_visitor.filter(F.col("paired").isNotNull()).select(*_session_fields("paired"))
     converters = _with_lead(visits, first_lead_after(visits, dated), how="inner")
 
-    unpaired = marked.filter(~pairs_with_lead)
-    last = latest_session(unpaired.withColumn("visitor_id", F.lit(None).cast("string")))
+    last = per_visitor.agg(F.max("unpaired").alias("last")).filter(F.col("last").isNotNull())
     fallback = last.select(
-        "visitor_id",
-        "visit_date",
-        F.col("source").alias("utm_source"),
-        F.col("medium").alias("utm_medium"),
-        F.col("campaign").alias("utm_campaign"),
+        F.lit(None).cast("string").alias("visitor_id"),
+        F.col("last.visit_date").alias("visit_date"),
+        F.col("last.source").alias("utm_source"),
+        F.col("last.medium").alias("utm_medium"),
+        F.col("last.campaign").alias("utm_campaign"),
         F.lit(None).cast("string").alias("lead_id"),
         F.lit(None).cast("timestamp_ntz").alias("created_at"),
         F.lit(None).cast("long").alias("amount"),
