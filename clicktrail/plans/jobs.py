@@ -120,9 +120,24 @@ def export_report_csv(spark: SparkSession, location: str, target: str | None = N
 # The saved dashboard mart
 
 
+# Upper bound of rows per mart file; a day with more rows is split over several files.
+MART_ROWS_PER_FILE = 5_000_000
+
+
+def by_day(mart: DataFrame) -> DataFrame:
+    """Cluster mart rows by visit day so each day folder gets few files, not one per task."""
+    return mart.select(*marts.MART_COLUMNS).repartition("visit_date")
+
+
 def write_mart(mart: DataFrame, path: str) -> None:
     """Save a mart partitioned by visit day, replacing any earlier one."""
-    mart.select(*marts.MART_COLUMNS).write.mode("overwrite").partitionBy("visit_date").parquet(path)
+    (
+        by_day(mart)
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", MART_ROWS_PER_FILE)
+        .partitionBy("visit_date")
+        .parquet(path)
+    )
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:

@@ -39,8 +39,8 @@ from clicktrail.sources.tables import Tables, read_typed
 
 INPUTS = ("sessions", "leads", "vk_ads", "ya_ads")
 
-# Above this many touched days the day filter is a join instead of an IN list.
-_MAX_LISTED_DAYS = 10000
+# Above this many touched days a refresh is nearly a rebuild, so the store rebuilds instead.
+_MAX_TOUCHED_DAYS = 10000
 
 
 @dataclass
@@ -135,6 +135,8 @@ class MartStore:
             .distinct()
         )
         days = self._touched_days(old_visits, visits, touched, new_vk, new_ya)
+        if len(days) > _MAX_TOUCHED_DAYS:
+            return self.build(tables)
         in_days = self._day_filter(days)
 
         day_visits = visits.filter(in_days(day(F.col("visit_date"))))
@@ -171,8 +173,6 @@ class MartStore:
     def _day_filter(days: list):
         dated = [d for d in days if d is not None]
         with_null = len(dated) < len(days)
-        if len(dated) > _MAX_LISTED_DAYS:
-            raise ValueError(f"{len(dated)} days touched; rebuild the mart instead of refreshing it")
 
         def test(column):
             hit = column.isin(dated) if dated else F.lit(False)
@@ -194,10 +194,11 @@ class MartStore:
             F.lit(0).cast("long").alias("purchases_count"),
             F.lit(0).cast("long").alias("revenue"),
         )
-        rows = rebuilt.select(*marts.MART_COLUMNS).unionByName(placeholders)
+        rows = jobs.by_day(rebuilt.select(*marts.MART_COLUMNS).unionByName(placeholders))
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", jobs.MART_ROWS_PER_FILE)
             .partitionBy("visit_date")
             .parquet(self.mart_path)
         )
