@@ -4,7 +4,8 @@ New visits, leads and spend arrive as new Parquet files in the input folders.
 A :class:`MartStore` keeps, beside the mart, what it was built from:
 
 * ``state/visits/v<N>``  the latest paid session of every visitor (one row each)
-* ``state/files``        the input files each version has taken in
+* ``state/files``        the input files each version has taken in (new ones only,
+  or all of them for a build)
 
 A refresh reads only the files it has not seen. The latest paid session is a
 maximum, so merging the saved maxima with the new sessions gives the new
@@ -12,8 +13,9 @@ maxima without reading old sessions again. The days it must rebuild are the
 old and new click days of every visitor touched by a new session or lead,
 plus every day of new spend; only those day partitions of the mart are
 replaced (dynamic partition overwrite), and all other days keep their saved
-files. A day left without any visitor is replaced by one marker row with
-``visitors_count = 0`` that :func:`~clicktrail.plans.jobs.read_mart` skips.
+files. Each rewritten day also holds one marker row with ``visitors_count = 0``,
+which :func:`~clicktrail.plans.jobs.read_mart` skips, so a day left without any
+visitor is still replaced.
 
 Recovery. The file list of a version is appended last, so it is the commit
 point: a refresh stopped earlier left the previous version current, and
@@ -74,15 +76,22 @@ class MartStore:
             if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing):
                 return 0, {t: set() for t in INPUTS}
             raise
-        latest = files.agg(F.max("version")).first()[0]
+        latest, base = files.agg(
+            F.max("version"), F.max(F.when(F.col("base"), F.col("version")))
+        ).first()
         seen = {t: set() for t in INPUTS}
-        for row in files.filter(F.col("version") == latest).select("table", "file").collect():
+        for row in files.filter(F.col("version") >= base).select("table", "file").collect():
             seen[row["table"]].add(row["file"])
         return latest, seen
 
-    def _commit(self, version: int, current: dict[str, list[str]]) -> None:
-        rows = [(version, table, path) for table, paths in current.items() for path in paths]
-        manifest = self.spark.createDataFrame(rows, "version long, table string, file string")
+    def _commit(self, version: int, files: dict[str, list[str]], base: bool) -> None:
+        """Record a version: all input files after a build (``base``), else only the new ones.
+
+        Storing only new files keeps the manifest linear in the number of files;
+        the files taken in are those of the latest base version and every later one.
+        """
+        rows = [(version, base, table, path) for table, paths in files.items() for path in paths]
+        manifest = self.spark.createDataFrame(rows, "version long, base boolean, table string, file string")
         manifest.coalesce(1).write.mode("append").parquet(self.files_path)
 
     @staticmethod
@@ -102,7 +111,7 @@ class MartStore:
         visitors = attr.credit_leads(saved, tables.leads())
         by_platform = spend.spend_by_platform_day(tables.vk_ads(), tables.ya_ads())
         jobs.write_mart(marts.channel_mart(visitors, by_platform), self.mart_path)
-        self._commit(version + 1, current)
+        self._commit(version + 1, current, base=True)
         return self.mart()
 
     def refresh(self, tables: Tables) -> DataFrame:
@@ -147,7 +156,7 @@ class MartStore:
         )
         rebuilt = marts.channel_mart(visitors, by_platform)
         self._replace_days(rebuilt, days)
-        self._commit(version + 1, current)
+        self._commit(version + 1, new, base=False)
         return self.mart()
 
     # Steps
@@ -181,9 +190,13 @@ class MartStore:
         return test
 
     def _replace_days(self, rebuilt: DataFrame, days: list) -> None:
+        """Overwrite the partitions of ``days`` with their rebuilt rows.
+
+        Every touched day also gets one marker row, so a day whose visitors all
+        moved away is still overwritten (and then reads as empty).
+        """
         markers = self.spark.createDataFrame([(d,) for d in days], "visit_date date")
-        empty = markers.join(rebuilt.select("visit_date").distinct(), markers["visit_date"].eqNullSafe(rebuilt["visit_date"]), "left_anti")
-        placeholders = empty.select(
+        placeholders = markers.select(
             "visit_date",
             F.lit(0).cast("long").alias("visitors_count"),
             F.lit(None).cast("string").alias("utm_source"),

@@ -70,8 +70,14 @@ def test_refresh_matches_rebuild(spark, inputs, tmp_path):
     after = {r["visit_date"] for r in refreshed.collect()}
     assert date(2023, 6, 4) in after and before <= after | {date(2023, 6, 2)}
 
-    # A second run with nothing new changes nothing.
+    # The store has taken in exactly the files now present.
+    version, seen = store._committed()
+    assert version == 2
+    assert {t: set(f) for t, f in store._current_files(tables).items()} == seen
+
+    # A second run with nothing new changes nothing and records no version.
     assert bag(store.refresh(tables)) == bag(full_mart(tables))
+    assert store._committed()[0] == 2
 
 
 def test_refresh_interrupted_before_commit_gives_the_same_mart(spark, inputs, tmp_path, monkeypatch):
@@ -82,7 +88,7 @@ def test_refresh_interrupted_before_commit_gives_the_same_mart(spark, inputs, tm
 
     original = refresh.MartStore._commit
 
-    def stop(self, version, current):
+    def stop(self, version, files, base):
         raise RuntimeError("stopped before commit")
 
     monkeypatch.setattr(refresh.MartStore, "_commit", stop)
