@@ -2,21 +2,21 @@
 
 A visit counts when it carries a visitor_id; repeated rows each count, so
 these are visit counts, not visitor counts, unless a name says distinct.
-Every report is one grouped aggregate on the scan: the reference dashboard
-summed per-day counts in a second step, which is the same number because
-counts are additive, so one aggregate (and one shuffle) does it here.
+Every report is one grouped aggregate on the scan. Summing per-day counts in a
+second step would give the same numbers, because counts are additive, but one
+aggregate needs only one shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.expressions import day, day_string, iso_weekday_label, monday_of
 from clicktrail.functions.rules import ORGANIC_MEDIUM
 
 
-def _visits() -> F.Column:
+def _visits() -> Column:
     return F.count("visitor_id").alias("visitors_count")
 
 
