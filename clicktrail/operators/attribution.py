@@ -54,7 +54,7 @@ def paid_sessions(sessions: DataFrame, paid: Iterable[str] = PAID_MEDIUMS) -> Da
     return sessions.filter(F.col("medium").isin(list(paid)))
 
 
-def _session_struct() -> Column:
+def _session_struct(*extra: Column) -> Column:
     """Orders sessions by recency: a NULL visit_date first (latest), then time, then tags.
 
     The visitor_id rides along as the last field, so callers read it from the
@@ -70,6 +70,7 @@ def _session_struct() -> Column:
         F.col("medium"),
         F.col("campaign"),
         F.col("visitor_id"),
+        *extra,
     )
 
 
@@ -195,15 +196,18 @@ def attribute_converters(
     marked = paid_sessions(sessions, paid).join(bound, "visitor_id", "left")
     pairs_with_lead = F.coalesce(F.col("visit_date") <= F.col("last_lead_at"), F.lit(False))
 
-    # One pass per visitor: the latest paired session and the latest unpaired one.
-    per_visitor = marked.groupBy("visitor_id").agg(
-        F.max(F.when(pairs_with_lead, _session_struct())).alias("paired"),
-        F.max(F.when(~pairs_with_lead, _session_struct())).alias("unpaired"),
+    # One aggregate gives each visitor's latest paired and latest unpaired session. The
+    # flag rides inside the struct (like visitor_id), so both uses below read the same
+    # aggregate and its shuffle is computed once.
+    flagged = marked.withColumn("paired", pairs_with_lead)
+    per_visitor = flagged.groupBy("visitor_id", "paired").agg(
+        F.max(_session_struct(F.col("paired"))).alias("last")
     )
-    visits = per_visitor.filter(F.col("paired").isNotNull()).select(*_session_fields("paired"))
+    visits = per_visitor.filter(F.col("last.paired")).select(*_session_fields("last"))
     converters = _with_lead(visits, first_lead_after(visits, dated), how="inner")
 
-    last = per_visitor.agg(F.max("unpaired").alias("last")).filter(F.col("last").isNotNull())
+    unpaired = per_visitor.filter(~F.col("last.paired"))
+    last = unpaired.agg(F.max("last").alias("last")).filter(F.col("last").isNotNull())
     fallback = last.select(
         F.lit(None).cast("string").alias("visitor_id"),
         F.col("last.visit_date").alias("visit_date"),

@@ -139,8 +139,11 @@ def test_paid_filter_and_pruning_reach_the_scan(spark, small_location):
     assert "content" not in sessions_scan
 
 
-def test_sessions_are_scanned_once_per_attribution(spark, small_location):
-    df = reports.channel_mart(spark, small_location)
+@pytest.mark.parametrize(
+    "name", ["channel_mart", "attribute_visitors", "attribute_converters", "attribute_drop_stale"]
+)
+def test_sessions_are_scanned_once_per_attribution(spark, small_location, name):
+    df = getattr(reports, name)(spark, small_location)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     final = plan.split("== Initial Plan ==")[0]
