@@ -14,9 +14,11 @@ row of a visitor to one task and sorts it there, and one shared fallback cookie
 can hold a tenth or more of all visits; the grouped ``max`` is reduced map-side
 first, so that cookie becomes one row per map task before the shuffle. The
 latest session is picked before leads are joined, so the join sees one row per
-visitor instead of sessions x leads. Leads are matched with an inner join (which
-AQE can split when one visitor has very many leads), reduced to one lead per
-visitor with a grouped ``min``, and only then left-joined back.
+visitor instead of sessions x leads. Leads are matched with an inner join,
+reduced to one lead per visitor with a grouped ``min``, and only then
+left-joined back. The joins that meet raw rows keyed by visitor (leads to visit
+times, and the converters' sessions to lead times) spread their heaviest
+visitors over several tasks (:mod:`clicktrail.operators.skew`).
 
 Among several qualifying leads the earliest is taken (then the smallest lead_id);
 among sessions at the same latest instant the largest (source, medium, campaign)
@@ -32,6 +34,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.expressions import day, day_string, latest_first
 from clicktrail.functions.rules import ORGANIC_MEDIUM, PAID_MEDIUMS
+from clicktrail.operators.skew import skew_safe_join
 
 LEAD_FIELDS = ("lead_id", "created_at", "amount", "closing_reason", "status_id")
 
@@ -107,13 +110,14 @@ def first_lead_after(visits: DataFrame, leads: DataFrame) -> DataFrame:
     Returns visitor_id and a ``lead`` struct of the lead fields. Visitors with
     no such lead (or a NULL time on either side) are absent.
     """
-    times = _visit_times(visits)
-    candidates = _dated_leads(leads)
-    pairs = candidates.join(
-        times,
-        (candidates["visitor_id"] == times["v_visitor"])
-        & (candidates["created_at"] >= times["v_time"]),
-        "inner",
+    pairs = skew_safe_join(
+        _dated_leads(leads),
+        _visit_times(visits),
+        "visitor_id",
+        "v_visitor",
+        spread_by=LEAD_FIELDS,
+        how="inner",
+        condition=F.col("created_at") >= F.col("v_time"),
     )
     return pairs.groupBy("visitor_id").agg(F.min(F.struct(*LEAD_FIELDS)).alias("lead"))
 
@@ -192,8 +196,17 @@ def attribute_converters(
     exactly when it is at or before that maximum.
     """
     dated = _dated_leads(leads)
-    bound = dated.groupBy("visitor_id").agg(F.max("created_at").alias("last_lead_at"))
-    marked = paid_sessions(sessions, paid).join(bound, "visitor_id", "left")
+    bound = dated.groupBy(F.col("visitor_id").alias("b_visitor")).agg(
+        F.max("created_at").alias("last_lead_at")
+    )
+    marked = skew_safe_join(
+        paid_sessions(sessions, paid).select("visitor_id", "visit_date", "source", "medium", "campaign"),
+        bound,
+        "visitor_id",
+        "b_visitor",
+        spread_by=("visit_date", "source", "medium", "campaign"),
+        how="left",
+    )
     pairs_with_lead = F.coalesce(F.col("visit_date") <= F.col("last_lead_at"), F.lit(False))
 
     # One aggregate gives each visitor's latest paired and latest unpaired session. The
@@ -241,9 +254,10 @@ def attribute_drop_stale(
     visit_date is cut to the day.
     """
     visits = latest_session(paid_sessions(sessions, paid))
-    times = _visit_times(visits)
     known = leads.filter(F.col("visitor_id").isNotNull())
-    pairs = known.join(times, known["visitor_id"] == times["v_visitor"], "inner")
+    pairs = skew_safe_join(
+        known, _visit_times(visits), "visitor_id", "v_visitor", spread_by=LEAD_FIELDS, how="inner"
+    )
     choice = pairs.groupBy("visitor_id").agg(
         F.min(
             F.struct(

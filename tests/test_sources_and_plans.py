@@ -139,18 +139,27 @@ def test_paid_filter_and_pruning_reach_the_scan(spark, small_location):
     assert "content" not in sessions_scan
 
 
-@pytest.mark.parametrize(
-    "name", ["channel_mart", "attribute_visitors", "attribute_converters", "attribute_drop_stale"]
-)
-def test_sessions_are_scanned_once_per_attribution(spark, small_location, name):
-    df = getattr(reports, name)(spark, small_location)
+def _final_session_scans(df):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     final = plan.split("== Initial Plan ==")[0]
-    assert sum("sessions.parquet" in line for line in final.splitlines() if "FileScan" in line) == 1
+    return final, [line for line in final.splitlines() if "FileScan" in line and "sessions.parquet" in line]
+
+
+@pytest.mark.parametrize("name", ["channel_mart", "attribute_visitors", "attribute_drop_stale"])
+def test_sessions_are_scanned_once_per_attribution(spark, small_location, name):
+    final, scans = _final_session_scans(getattr(reports, name)(spark, small_location))
+    assert len(scans) == 1
     assert "ReusedExchange" in final
 
 
+def test_converters_add_only_a_narrow_count_of_heavy_visitors(spark, small_location):
+    final, scans = _final_session_scans(reports.attribute_converters(spark, small_location))
+    assert len(scans) == 2
+    narrow = [line for line in scans if "ReadSchema: struct<visitor_id:string,medium:string>" in line]
+    assert len(narrow) == 1
+
+
 def test_tables_reader_layout(spark, tmp_path):
     location = edge_data.write_tables(spark, tmp_path / "in")
     tables = Tables(spark, location)
