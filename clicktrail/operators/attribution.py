@@ -115,7 +115,6 @@ def first_lead_after(visits: DataFrame, leads: DataFrame) -> DataFrame:
         _visit_times(visits),
         "visitor_id",
         "v_visitor",
-        spread_by=LEAD_FIELDS,
         how="inner",
         condition=F.col("created_at") >= F.col("v_time"),
     )
@@ -204,7 +203,6 @@ def attribute_converters(
         bound,
         "visitor_id",
         "b_visitor",
-        spread_by=("visit_date", "source", "medium", "campaign"),
         how="left",
     )
     pairs_with_lead = F.coalesce(F.col("visit_date") <= F.col("last_lead_at"), F.lit(False))
@@ -256,7 +254,7 @@ def attribute_drop_stale(
     visits = latest_session(paid_sessions(sessions, paid))
     known = leads.filter(F.col("visitor_id").isNotNull())
     pairs = skew_safe_join(
-        known, _visit_times(visits), "visitor_id", "v_visitor", spread_by=LEAD_FIELDS, how="inner"
+        known, _visit_times(visits), "visitor_id", "v_visitor", how="inner"
     )
     choice = pairs.groupBy("visitor_id").agg(
         F.min(

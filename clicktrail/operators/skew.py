@@ -7,21 +7,24 @@ spreads the heaviest keys instead:
 * The ``k`` keys with the most rows on the big side are found with a grouped
   count and a top-k. That table has at most ``k`` rows, so it can always be
   broadcast.
-* Big-side rows of those keys get a bucket from a hash of their own columns
-  (0 for every other key). NULL keys, which never match, are spread the same way.
+* Big-side rows of those keys get a bucket from a hash of their position in
+  the input (0 for every other key), so even exact copies of one row spread.
+  NULL keys, which never match, are spread the same way.
 * Small-side rows of those keys are copied into every bucket (``k x buckets``
   extra rows at most).
 * The join runs on (key, bucket) plus the caller's condition, so a heavy key is
   split over ``buckets`` tasks while each pair still meets exactly once.
 
-The bucket comes from a hash of row content, not a random number, so a task
-recomputed after a lost executor puts every row in the same bucket again.
+The position is ``monotonically_increasing_id``, fixed by the input split and
+the row's place in it. Callers pass a big side read straight from files (scan,
+filter, project), so a task recomputed after a lost executor reads the same
+split in the same order and puts every row in the same bucket again. A hash of
+row content would also be stable, but it sends every copy of a repeated row to
+one bucket, and one repeated row can be a third of a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,12 +45,22 @@ def heaviest_keys(df: DataFrame, key: str, k: int = HEAVY_KEYS) -> DataFrame:
     )
 
 
+def spread_rows(big: DataFrame, key: str, heavy: DataFrame, buckets: int) -> DataFrame:
+    """``big`` with a ``big_bucket`` column: 0, or a position-hash bucket for heavy and NULL keys."""
+    positioned = big.withColumn("big_position", F.monotonically_increasing_id())
+    marked = positioned.join(heavy, positioned[key] == heavy["heavy_key"], "left")
+    spread = F.coalesce(F.col("heavy"), F.lit(False)) | F.col(key).isNull()
+    bucket = F.pmod(F.xxhash64(F.col("big_position")), F.lit(buckets))
+    return marked.withColumn("big_bucket", F.when(spread, bucket).otherwise(F.lit(0))).drop(
+        "heavy_key", "heavy", "big_position"
+    )
+
+
 def skew_safe_join(
     big: DataFrame,
     small: DataFrame,
     big_key: str,
     small_key: str,
-    spread_by: Sequence[str],
     how: str,
     condition: Column | None = None,
     k: int = HEAVY_KEYS,
@@ -56,20 +69,14 @@ def skew_safe_join(
     """Join ``big`` to ``small`` on ``big_key == small_key`` (and ``condition``).
 
     ``how`` is ``inner`` or ``left``; ``big`` is the preserved side of a left
-    join. ``spread_by`` names big-side columns whose hash picks the bucket of a
-    heavy key's row. The result has the columns of both sides, without the
-    bucket columns.
+    join, and should be read straight from files (see the module notes). The
+    result has the columns of both sides, without the bucket columns.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
     heavy = F.broadcast(heaviest_keys(big, big_key, k))
 
-    marked = big.join(heavy, big[big_key] == heavy["heavy_key"], "left")
-    spread = F.coalesce(F.col("heavy"), F.lit(False)) | F.col(big_key).isNull()
-    bucket = F.pmod(F.xxhash64(*spread_by), F.lit(buckets))
-    big_side = marked.withColumn("big_bucket", F.when(spread, bucket).otherwise(F.lit(0))).drop(
-        "heavy_key", "heavy"
-    )
+    big_side = spread_rows(big, big_key, heavy, buckets)
 
     copies = small.join(heavy, small[small_key] == heavy["heavy_key"], "left")
     every = F.sequence(F.lit(0), F.lit(buckets - 1))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clicktrail.operators.skew import heaviest_keys, skew_safe_join
+from clicktrail.operators.skew import heaviest_keys, skew_safe_join, spread_rows
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,7 @@ def test_same_rows_as_a_plain_join(sides, how):
     big, small = sides
     condition = F.col("t") <= F.col("limit")
     plain = big.join(small, (big["key"] == small["s_key"]) & condition, how)
-    spread = skew_safe_join(big, small, "key", "s_key", ["t", "payload"], how, condition, k=2, buckets=5)
+    spread = skew_safe_join(big, small, "key", "s_key", how, condition, k=2, buckets=5)
     assert spread.columns == plain.columns
     assert bag(spread) == bag(plain)
 
@@ -44,3 +44,29 @@ def test_heaviest_keys_are_bounded(sides):
     assert len(rows) == 3
     assert rows[0]["heavy_key"] == "hot"
     assert all(r["heavy_key"] is not None for r in rows)
+
+
+def test_copies_of_one_row_spread_over_buckets(spark):
+    # Invented rows: one key whose 4000 rows are all the same row, beside a few light keys.
+    copies = spark.range(4000).select(F.lit("hot").alias("key"), F.lit(7).alias("t"))
+    light = spark.createDataFrame([("a", 1), ("b", 2)], "key string, t long")
+    big = copies.unionByName(light).repartition(4)
+    heavy = F.broadcast(heaviest_keys(big, "key", k=1))
+    sizes = {
+        r["big_bucket"]: r["count"]
+        for r in spread_rows(big, "key", heavy, 8).filter(F.col("key") == "hot").groupBy("big_bucket").count().collect()
+    }
+    assert len(sizes) == 8
+    assert max(sizes.values()) < 4000 / 4
+    light_buckets = spread_rows(big, "key", heavy, 8).filter(F.col("key") != "hot").select("big_bucket")
+    assert {r[0] for r in light_buckets.collect()} == {0}
+
+
+def test_copies_join_like_a_plain_join(spark):
+    # Invented rows: repeated rows of a hot key, matched against a two-row small side.
+    big = spark.range(600).select(F.lit("hot").alias("key"), (F.col("id") % 2).alias("t"))
+    small = spark.createDataFrame([("hot", 0), ("hot", 1)], "s_key string, limit long")
+    condition = F.col("t") <= F.col("limit")
+    plain = big.join(small, (big["key"] == small["s_key"]) & condition, "inner")
+    spread = skew_safe_join(big, small, "key", "s_key", "inner", condition, k=1, buckets=6)
+    assert bag(spread) == bag(plain)
