@@ -71,3 +71,28 @@ def test_spend_stream(spark, tmp_path):
     vk_df = spark.createDataFrame(edge_data.VK_ADS, schemas.ADS)
     ya_df = spark.createDataFrame(edge_data.YA_ADS + repeat, schemas.ADS)
     assert bag(got) == bag(spend.spend_by_day(vk_df, ya_df))
+
+
+def test_daily_traffic_stream_counts_a_returning_visitor_once(spark, tmp_path):
+    # Invented visits: visitor "a" comes back in a later file and after a restart,
+    # in the same day, source and medium group; a NULL visit time forms its own day.
+    day_one = datetime(2023, 6, 2, 9)
+    files = [
+        [("a", day_one, "vk", "cpc", "c1", "x"), ("a", day_one, "vk", "cpc", "c1", "x")],
+        [("b", day_one, "vk", "cpc", "c1", "x"), ("a", None, "vk", "cpc", "c1", "x")],
+        [("a", day_one, "vk", "cpc", "c1", "y"), ("c", day_one, "vk", "cpc", "c2", "x")],
+        [("a", None, "vk", "cpc", "c1", "x"), ("b", day_one, "vk", "cpc", "c1", "z")],
+    ]
+    source = tmp_path / "sessions"
+    target = str(tmp_path / "out")
+    for rows in files[:2]:
+        write_files(spark, source, rows, schemas.SESSIONS, chunks=1)
+    jobs.daily_traffic_stream(spark, str(source), target, max_files_per_trigger=1)
+    for rows in files[2:]:
+        write_files(spark, source, rows, schemas.SESSIONS, chunks=1)
+    got = jobs.daily_traffic_stream(spark, str(source), target, max_files_per_trigger=1)
+    assert bag(got) == sorted(
+        [("vk", "cpc", day_one.date(), 6, 3), ("vk", "cpc", None, 2, 1)], key=repr
+    )
+    everything = spark.createDataFrame([r for rows in files for r in rows], schemas.SESSIONS)
+    assert bag(got) == bag(traffic.traffic_by_day(everything))
