@@ -63,18 +63,25 @@ def revenue_by_day(facts: DataFrame) -> DataFrame:
 
 def funnel(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Three rows of raw counts: ``Visits`` (session rows), ``Leads`` and ``Positive Leads``
-    (leads with ``amount > 0``). Each count is 0, not absent, on empty input."""
+    (leads with ``amount > 0``). Each count is 0, not absent, on empty input.
 
-    def row(df: DataFrame, metric: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("sm_cn")).select(
-            F.lit(metric).alias("metric"), "sm_cn"
-        )
-
-    return (
-        row(sessions, "Visits")
-        .unionByName(row(leads, "Leads"))
-        .unionByName(row(leads.filter(F.col("amount") > 0), "Positive Leads"))
+    Both lead counts come from one aggregate, so each table is read once.
+    """
+    visits = sessions.agg(F.count(F.lit(1)).alias("sm_cn")).select(
+        F.lit("Visits").alias("metric"), "sm_cn"
+    )
+    counts = leads.agg(
+        F.count(F.lit(1)).alias("leads"), F.count_if(F.col("amount") > 0).alias("positive")
     )
+    lead_rows = counts.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("Leads").alias("metric"), F.col("leads").alias("sm_cn")),
+                F.struct(F.lit("Positive Leads").alias("metric"), F.col("positive").alias("sm_cn")),
+            )
+        ).alias("row")
+    ).select("row.metric", "row.sm_cn")
+    return visits.unionByName(lead_rows)
 
 
 def top_attributed_leads(converters: DataFrame, n: int = 10) -> DataFrame:

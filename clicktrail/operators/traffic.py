@@ -115,13 +115,15 @@ def organic_vs_spend(
     ad date) is charged that row's spend. Rather than emitting every session
     x ad pair, visits are counted per (day, tags) and ad spend summed per tags;
     the charged cost of a day is the sum of count x spend, which is the same
-    number. Only days present on both sides are returned, in date order.
+    number. Only days (not a NULL day) with both organic visits and a matched
+    tag are returned, in date order.
+
+    Plan shape. The visit log is scanned and aggregated once. The per-tag
+    counts are left-joined to the per-tag spend (one row per tag, so no count
+    is repeated) and one per-day aggregate gives both the charged cost and the
+    organic count. An inner join would push NOT NULL tests on the tags down to
+    the scan, and a separate organic count would then need a second scan.
     """
-    count_organic = (
-        sessions.filter(F.col("medium") == organic)
-        .groupBy(day(F.col("visit_date")).alias("visit_date"))
-        .agg(F.count(F.lit(1)).alias("count_organic"))
-    )
     tags = ("source", "medium", "campaign", "content")
     ad_tags = ("utm_source", "utm_medium", "utm_campaign", "utm_content")
     visits_per_tag = sessions.groupBy(day(F.col("visit_date")).alias("visit_date"), *tags).agg(
@@ -132,13 +134,22 @@ def organic_vs_spend(
     for t, a in zip(tags, ad_tags):
         term = visits_per_tag[t] == spend_per_tag[a]
         condition = term if condition is None else condition & term
-    charged = (
-        visits_per_tag.join(spend_per_tag, condition, "inner")
+    matched = spend_per_tag.withColumn("matched", F.lit(1))
+    per_day = (
+        visits_per_tag.join(matched, condition, "left")
         .groupBy("visit_date")
-        .agg(F.sum(F.col("visits") * F.col("tag_spend")).alias("total_cost"))
+        .agg(
+            F.sum(F.col("visits") * F.col("tag_spend")).alias("total_cost"),
+            F.count("matched").alias("matched_tags"),
+            F.sum(F.when(F.col("medium") == organic, F.col("visits"))).alias("count_organic"),
+        )
     )
     return (
-        count_organic.join(charged, "visit_date", "inner")
+        per_day.filter(
+            F.col("visit_date").isNotNull()
+            & (F.col("matched_tags") > 0)
+            & F.col("count_organic").isNotNull()
+        )
         .select("visit_date", "total_cost", "count_organic")
         .orderBy("visit_date")
     )
