@@ -13,12 +13,13 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+# Settings the jobs are written for. They are runtime SQL settings, applied only where the
+# deployment (spark-submit, spark-defaults.conf) or the caller has not set them.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
     # Stream state (one row per visitor, or per day, source, medium and visitor) lives in
     # RocksDB on executor disk rather than in executor memory, and is checkpointed as changelogs.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,13 +30,25 @@ SESSION_DEFAULTS = {
 
 
 def session(app_name: str = "clicktrail", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with adaptive execution, skew-join splitting, UTC as the session zone and RocksDB stream state."""
+    """A session with adaptive execution, skew-join splitting, UTC as the session zone and RocksDB stream state.
+
+    ``conf`` is applied as given. :data:`SESSION_DEFAULTS` fill in only the
+    keys that neither ``conf`` nor the deployment set. A local run (``master``
+    starting with ``local``) starts no web UI.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_DEFAULTS, **conf}.items():
+        if master.startswith("local"):
+            builder = builder.config("spark.ui.enabled", "false")
+    for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    deployed = spark.sparkContext.getConf()
+    for key, value in SESSION_DEFAULTS.items():
+        if key not in conf and not deployed.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
