@@ -154,6 +154,35 @@ def attribute_visitors(
     return credit_leads(latest_session(paid_sessions(sessions, paid)), leads)
 
 
+def attribute_visitors_by_ad(
+    sessions: DataFrame, leads: DataFrame, paid: Iterable[str] = PAID_MEDIUMS
+) -> DataFrame:
+    """As :func:`attribute_visitors`, plus the ad (``utm_content``) of the credited session.
+
+    The same session is credited; among sessions tied on time, source, medium
+    and campaign, the largest content (NULL smallest) is taken. The visits are
+    reduced to one per visitor before leads are matched, as in
+    :func:`attribute_visitors`.
+    """
+    last = F.max(_session_struct(F.col("content"))).alias("last")
+    visits = (
+        paid_sessions(sessions, paid)
+        .groupBy("visitor_id")
+        .agg(last)
+        .select(*_session_fields("last"), F.col("last.content").alias("content"))
+    )
+    joined = visits.join(first_lead_after(visits, leads), "visitor_id", "left")
+    return joined.select(
+        "visitor_id",
+        "visit_date",
+        F.col("source").alias("utm_source"),
+        F.col("medium").alias("utm_medium"),
+        F.col("campaign").alias("utm_campaign"),
+        F.col("content").alias("utm_content"),
+        *[F.col(f"lead.{name}").alias(name) for name in LEAD_FIELDS],
+    )
+
+
 def attribute_non_organic(
     sessions: DataFrame, leads: DataFrame, organic: str = ORGANIC_MEDIUM
 ) -> DataFrame:

@@ -175,3 +175,54 @@ def unmatched_spend(visitors: DataFrame, spend: DataFrame) -> DataFrame:
     return spend.join(keys, condition, "left_anti").select(
         "campaign_date", "daily_spent", *UTM_KEY
     )
+
+
+AD_REPORT_COLUMNS = (
+    "campaign_name",
+    *UTM_KEY,
+    "utm_content",
+    "campaign_date",
+    "total_daily_spent",
+    "visitors_count",
+    "leads_count",
+    "purchases_count",
+    "revenue",
+)
+
+
+def ad_day_report(visitors_by_ad: DataFrame, detail: DataFrame, won_status: int = WON_STATUS) -> DataFrame:
+    """Spend per campaign name, ad and day beside what that ad's clicks brought that day.
+
+    ``visitors_by_ad`` are
+    :func:`~clicktrail.operators.attribution.attribute_visitors_by_ad` rows and
+    ``detail`` :func:`~clicktrail.operators.spend.spend_detail` rows. One row
+    per ``detail`` row: the visitors credited to a session with the same UTM
+    key and content (exact text; NULL never matches) on that day, how many of
+    them have a lead, how many a lead of status ``won_status``, and the
+    revenue of those won leads. Ads without such visitors show 0. Two campaign
+    names sharing a key and content each show the same visitors.
+
+    The visitor rows are first reduced per (day, key, content), so the join
+    meets one row per ad and day, never the raw visitors.
+    """
+    won = F.col("status_id") == won_status
+    ad_key = (*UTM_KEY, "utm_content")
+    per_ad = visitors_by_ad.groupBy(
+        day(F.col("visit_date")).alias("a_day"), *[F.col(k).alias(f"a_{k}") for k in ad_key]
+    ).agg(
+        F.count(F.lit(1)).alias("visitors_count"),
+        F.count("lead_id").alias("leads_count"),
+        F.count_if(won).alias("purchases_count"),
+        F.sum(F.when(won, F.col("amount"))).alias("revenue"),
+    )
+    condition = detail["campaign_date"] == per_ad["a_day"]
+    for k in ad_key:
+        condition = condition & (detail[k] == per_ad[f"a_{k}"])
+    zero = F.lit(0).cast("long")
+    return detail.join(per_ad, condition, "left").select(
+        "campaign_name",
+        *ad_key,
+        "campaign_date",
+        "total_daily_spent",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in (*_COUNTS, "revenue")],
+    )

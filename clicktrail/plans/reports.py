@@ -100,6 +100,12 @@ def channel_mart(spark: SparkSession, location: str) -> DataFrame:
     return marts.channel_mart(visitors, spend_reports.spend_by_platform_day(t.vk_ads(), t.ya_ads()))
 
 
+def campaign_detail_spend_report(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    visitors = attr.attribute_visitors_by_ad(t.sessions(), t.leads())
+    return marts.ad_day_report(visitors, spend_reports.spend_detail(t.vk_ads(), t.ya_ads()))
+
+
 def channel_mart_range(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location)
     visitors = attr.attribute_non_organic(t.sessions(), t.leads())

@@ -21,6 +21,7 @@ NAMES = [
     "spend_non_organic",
     "spend_by_day",
     "spend_detail",
+    "campaign_detail_spend_report",
     "total_spend",
     "spend_yandex",
     "spend_vk",
