@@ -1,6 +1,8 @@
 """Spreading heavy keys over buckets gives exactly the rows of a plain join."""
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clicktrail.operators.skew import heaviest_keys, skew_safe_join, spread_rows
@@ -70,3 +72,20 @@ def test_copies_join_like_a_plain_join(spark):
     plain = big.join(small, (big["key"] == small["s_key"]) & condition, "inner")
     spread = skew_safe_join(big, small, "key", "s_key", "inner", condition, k=1, buckets=6)
     assert bag(spread) == bag(plain)
+
+
+# Random small sides: few key values so some are hot, NULL keys, and repeated rows.
+_keys = st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d"]))
+_big_rows = st.lists(st.tuples(_keys, st.integers(0, 5)), max_size=60)
+_small_rows = st.lists(st.tuples(_keys, st.integers(0, 5)), max_size=8)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(big_rows=_big_rows, small_rows=_small_rows, how=st.sampled_from(["inner", "left"]))
+def test_random_sides_join_like_a_plain_join(spark, big_rows, small_rows, how):
+    big = spark.createDataFrame(big_rows, "key string, t long")
+    small = spark.createDataFrame(small_rows, "s_key string, limit long")
+    condition = F.col("t") <= F.col("limit")
+    plain = big.join(small, (big["key"] == small["s_key"]) & condition, how)
+    spread = skew_safe_join(big, small, "key", "s_key", how, condition, k=2, buckets=3)
+    assert bag(spread) == bag(plain)
