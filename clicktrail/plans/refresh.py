@@ -176,7 +176,8 @@ class MartStore:
             new_ya.select(F.col("campaign_date").alias("day"))
         )
         found = click_days(old_visits).unionByName(click_days(visits)).unionByName(spend_days).distinct()
-        return [row["day"] for row in found.collect()]
+        # At most one day past the cap reaches the driver; past it the store rebuilds.
+        return [row["day"] for row in found.limit(_MAX_TOUCHED_DAYS + 1).collect()]
 
     @staticmethod
     def _day_filter(days: list):
