@@ -188,9 +188,10 @@ def daily_traffic_stream(
     Both streams read the same files and have their own checkpoints; the
     result joins their current counts.
 
-    The batch time is the trigger time that Structured Streaming records in the
-    offset log and reuses when a batch is replayed. Each batch records its
-    offsets and commit before the next one starts, so batch times differ.
+    The batch time is the trigger time (in milliseconds) that Structured
+    Streaming records in the offset log and reuses when a batch is replayed. A
+    batch starts only after the previous one has run its job and written its
+    commit, which takes far longer than a millisecond, so batch times differ.
     """
     visits = _stream(spark, source, schemas.SESSIONS, max_files_per_trigger).withColumn(
         "date", day(F.col("visit_date"))
