@@ -1,4 +1,4 @@
-"""The attribution rules against brute force over random small inputs.
+"""The attribution rules and the same-day mart against brute force over random small inputs.
 
 Each check states a rule directly in Python over all sessions and leads and
 accepts any valid choice where the rule leaves one open (ties in time, which of
@@ -163,3 +163,70 @@ def test_attribute_drop_stale_brute_force(spark, sessions, leads):
         else:
             assert r["lead_id"] is None and r["amount"] == 0
     assert set(rows) <= {s[0] for s in paid}
+
+
+# Invented attributed rows and spend rows for the mart: few keys and days, NULL tags and days,
+# repeated spend rows, and keys with spend on both platforms.
+_day_times = st.one_of(st.none(), st.sampled_from([datetime(2023, 6, d, 10) for d in (1, 2)]))
+_tag = st.one_of(st.none(), st.sampled_from(["k1", "k2"]))
+_attributed = st.tuples(
+    _day_times,
+    _tag,
+    st.one_of(st.none(), st.integers(0, 500)),
+    st.sampled_from([None, 142, 143]),
+)
+_spend_row = st.tuples(st.sampled_from([1, 2]), _tag, st.integers(1, 50))
+
+
+@SETTINGS
+@given(
+    visitors=st.lists(_attributed, max_size=12),
+    vk=st.lists(_spend_row, max_size=6),
+    ya=st.lists(_spend_row, max_size=6),
+)
+def test_channel_mart_brute_force(spark, visitors, vk, ya):
+    from collections import defaultdict
+    from datetime import date
+
+    from clicktrail.operators import marts, spend
+
+    attributed = [
+        (f"v{i}", t, "vk", "cpc", campaign, None if status is None else f"L{i}", t, amount, "r", status)
+        for i, (t, campaign, amount, status) in enumerate(visitors)
+    ]
+    v_df = spark.createDataFrame(
+        attributed,
+        "visitor_id string, visit_date timestamp_ntz, utm_source string, utm_medium string, "
+        "utm_campaign string, lead_id string, created_at timestamp_ntz, amount long, "
+        "closing_reason string, status_id long",
+    )
+
+    def ads(rows):
+        return [("n", "vk", "cpc", c, "x", date(2023, 6, d), s) for d, c, s in rows]
+
+    by_platform = spend.spend_by_platform_day(
+        spark.createDataFrame(ads(vk), schemas.ADS), spark.createDataFrame(ads(ya), schemas.ADS)
+    )
+    got = marts.channel_mart(v_df, by_platform).collect()
+
+    costs = []
+    for platform in (vk, ya):
+        sums = defaultdict(int)
+        for d, c, s in platform:
+            sums[(date(2023, 6, d), c)] += s
+        costs += [(key, total) for key, total in sums.items()]
+    groups = defaultdict(lambda: [0, 0, 0, 0])
+    for t, campaign, amount, status in visitors:
+        day = t.date() if t is not None else None
+        matched = [cost for (d, c), cost in costs if c is not None and c == campaign and d == day]
+        for cost in matched or [None]:
+            g = groups[(day, campaign, cost)]
+            g[0] += 1
+            g[1] += status is not None
+            g[2] += status == 142
+            g[3] += amount if status == 142 and amount is not None else 0
+    expected = sorted(
+        ((day, n, "vk", "cpc", c, cost, leads, won, revenue) for (day, c, cost), (n, leads, won, revenue) in groups.items()),
+        key=repr,
+    )
+    assert sorted(map(tuple, got), key=repr) == expected
