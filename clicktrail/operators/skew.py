@@ -2,18 +2,21 @@
 
 One shared cookie can hold a third of all visits. A plain shuffle join on
 visitor_id sends all of that cookie's rows to one task. :func:`skew_safe_join`
-spreads the heaviest keys instead:
-
-* The ``k`` keys with the most rows on the big side are found with a grouped
-  count and a top-k. That table has at most ``k`` rows, so it can always be
-  broadcast.
-* Big-side rows of those keys get a bucket from a hash of their position in
+splits every key that is too large for one task instead:
+
+* A grouped count (reduced map-side) finds the keys of the big side with more
+  than ``rows_per_task`` rows, NULL included. At most ``k`` of them, the
+  largest, are kept, so the table of heavy keys has at most ``k`` rows and can
+  always be broadcast. Each gets ``ceil(rows / rows_per_task)`` buckets, so the
+  number of buckets grows with the key: a cookie of a hundred billion rows is
+  split a hundred thousand ways, and a key that fits one task is not split.
+* Big-side rows of a heavy key get a bucket from a hash of their position in
   the input (0 for every other key), so even exact copies of one row spread.
-  NULL keys, which never match, are spread the same way.
-* Small-side rows of those keys are copied into every bucket (``k x buckets``
-  extra rows at most).
-* The join runs on (key, bucket) plus the caller's condition, so a heavy key is
-  split over ``buckets`` tasks while each pair still meets exactly once.
+* Small-side rows of a heavy key are copied into each of its buckets. There
+  are at most ``rows / rows_per_task + 1`` copies per heavy key, a small
+  fraction of the big side's rows.
+* The join runs on (key, bucket) plus the caller's condition, so each pair
+  still meets exactly once.
 
 The position is ``monotonically_increasing_id``, fixed by the input split and
 the row's place in it. Callers pass a big side read straight from files (scan,
@@ -21,6 +24,9 @@ filter, project), so a task recomputed after a lost executor reads the same
 split in the same order and puts every row in the same bucket again. A hash of
 row content would also be stable, but it sends every copy of a repeated row to
 one bucket, and one repeated row can be a third of a table.
+
+``rows_per_task`` comes from the session setting ``clicktrail.skew.rowsPerTask``
+(default :data:`ROWS_PER_TASK`), so a deployment can size it to its executors.
 """
 
 from __future__ import annotations
@@ -28,31 +34,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# How many of the heaviest keys are spread, and over how many buckets each.
-HEAVY_KEYS = 32
-BUCKETS = 64
+# At most this many heavy keys are split; each split key sends one small row per bucket.
+HEAVY_KEYS = 1024
+# Rows of one key that one join task takes at most, unless the session sets its own figure.
+ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK_SETTING = "clicktrail.skew.rowsPerTask"
+
 
+def rows_per_task(df: DataFrame) -> int:
+    """The session's ``clicktrail.skew.rowsPerTask``, or :data:`ROWS_PER_TASK`."""
+    return int(df.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
 
-def heaviest_keys(df: DataFrame, key: str, k: int = HEAVY_KEYS) -> DataFrame:
-    """The ``k`` non-NULL values of ``key`` with the most rows in ``df`` (at most ``k`` rows)."""
+
+def heaviest_keys(df: DataFrame, key: str, per_task: int, k: int = HEAVY_KEYS) -> DataFrame:
+    """Keys of ``df`` (NULL included) with more than ``per_task`` rows, the ``k`` largest.
+
+    Returns ``heavy_key`` and ``heavy_buckets`` = ceil(rows / per_task), at most ``k`` rows.
+    """
     return (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
+        df.groupBy(key)
         .count()
-        .orderBy(F.desc("count"), F.asc(key))
+        .filter(F.col("count") > per_task)
+        .orderBy(F.desc("count"), F.asc_nulls_first(key))
         .limit(k)
-        .select(F.col(key).alias("heavy_key"), F.lit(True).alias("heavy"))
+        .select(
+            F.col(key).alias("heavy_key"),
+            F.ceil(F.col("count") / F.lit(per_task)).cast("int").alias("heavy_buckets"),
+        )
     )
 
 
-def spread_rows(big: DataFrame, key: str, heavy: DataFrame, buckets: int) -> DataFrame:
-    """``big`` with a ``big_bucket`` column: 0, or a position-hash bucket for heavy and NULL keys."""
+def spread_rows(big: DataFrame, key: str, heavy: DataFrame) -> DataFrame:
+    """``big`` with a ``big_bucket`` column: a position-hash bucket of a heavy key, else 0."""
     positioned = big.withColumn("big_position", F.monotonically_increasing_id())
-    marked = positioned.join(heavy, positioned[key] == heavy["heavy_key"], "left")
-    spread = F.coalesce(F.col("heavy"), F.lit(False)) | F.col(key).isNull()
-    bucket = F.pmod(F.xxhash64(F.col("big_position")), F.lit(buckets))
-    return marked.withColumn("big_bucket", F.when(spread, bucket).otherwise(F.lit(0))).drop(
-        "heavy_key", "heavy", "big_position"
+    marked = positioned.join(heavy, positioned[key].eqNullSafe(heavy["heavy_key"]), "left")
+    bucket = F.pmod(F.xxhash64(F.col("big_position")), F.col("heavy_buckets").cast("long"))
+    return marked.withColumn("big_bucket", F.coalesce(bucket.cast("int"), F.lit(0))).drop(
+        "heavy_key", "heavy_buckets", "big_position"
     )
 
 
@@ -64,26 +82,28 @@ def skew_safe_join(
     how: str,
     condition: Column | None = None,
     k: int = HEAVY_KEYS,
-    buckets: int = BUCKETS,
+    per_task: int | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``big_key == small_key`` (and ``condition``).
 
     ``how`` is ``inner`` or ``left``; ``big`` is the preserved side of a left
-    join, and should be read straight from files (see the module notes). The
-    result has the columns of both sides, without the bucket columns.
+    join, and should be read straight from files (see the module notes).
+    ``per_task`` overrides the session's rows per task. The result has the
+    columns of both sides, without the bucket columns.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
-    heavy = F.broadcast(heaviest_keys(big, big_key, k))
+    per_task = per_task or rows_per_task(big)
+    heavy = F.broadcast(heaviest_keys(big, big_key, per_task, k))
 
-    big_side = spread_rows(big, big_key, heavy, buckets)
+    big_side = spread_rows(big, big_key, heavy)
 
     copies = small.join(heavy, small[small_key] == heavy["heavy_key"], "left")
-    every = F.sequence(F.lit(0), F.lit(buckets - 1))
+    each_bucket = F.sequence(F.lit(0), F.col("heavy_buckets") - 1)
     small_side = copies.withColumn(
         "small_bucket",
-        F.explode(F.when(F.coalesce(F.col("heavy"), F.lit(False)), every).otherwise(F.array(F.lit(0)))),
-    ).drop("heavy_key", "heavy")
+        F.explode(F.when(F.col("heavy_buckets").isNotNull(), each_bucket).otherwise(F.array(F.lit(0)))),
+    ).drop("heavy_key", "heavy_buckets")
 
     on = (big_side[big_key] == small_side[small_key]) & (
         big_side["big_bucket"] == small_side["small_bucket"]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.operators import attribution as attr
 from clicktrail.operators import marts, spend
+from clicktrail.operators.skew import ROWS_PER_TASK_SETTING
 from clicktrail.plans import reports
 from clicktrail.sources.tables import Tables
 
@@ -96,3 +97,17 @@ def test_repartitioned_input_gives_the_same_results(spark, location):
     assert bag(marts.channel_mart(attr.attribute_visitors(shuffled, leads_shuffled), by_platform)) == bag(
         marts.channel_mart(attr.attribute_visitors(sessions, leads), by_platform)
     )
+
+
+def test_splitting_busy_visitors_changes_no_result(spark, location):
+    t = Tables(spark, location)
+    sessions, leads = t.sessions(), t.leads()
+    rules = (attr.attribute_visitors, attr.attribute_converters, attr.attribute_drop_stale)
+    whole = [bag(rule(sessions, leads)) for rule in rules]
+    # Every visitor with more than three rows is split over buckets.
+    spark.conf.set(ROWS_PER_TASK_SETTING, "3")
+    try:
+        split = [bag(rule(sessions, leads)) for rule in rules]
+    finally:
+        spark.conf.unset(ROWS_PER_TASK_SETTING)
+    assert split == whole

@@ -5,7 +5,14 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clicktrail.operators.skew import heaviest_keys, skew_safe_join, spread_rows
+from clicktrail.operators.skew import (
+    ROWS_PER_TASK,
+    ROWS_PER_TASK_SETTING,
+    heaviest_keys,
+    rows_per_task,
+    skew_safe_join,
+    spread_rows,
+)
 
 
 @pytest.fixture(scope="module")
@@ -31,21 +38,39 @@ def bag(df):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_same_rows_as_a_plain_join(sides, how):
+@pytest.mark.parametrize("per_task", [1, 60, 300, 10_000])
+def test_same_rows_as_a_plain_join(sides, how, per_task):
     big, small = sides
     condition = F.col("t") <= F.col("limit")
     plain = big.join(small, (big["key"] == small["s_key"]) & condition, how)
-    spread = skew_safe_join(big, small, "key", "s_key", how, condition, k=2, buckets=5)
+    spread = skew_safe_join(big, small, "key", "s_key", how, condition, per_task=per_task)
     assert spread.columns == plain.columns
     assert bag(spread) == bag(plain)
 
 
-def test_heaviest_keys_are_bounded(sides):
+def test_heaviest_keys_are_bounded_and_sized(sides):
     big, _ = sides
-    rows = heaviest_keys(big, "key", k=3).collect()
+    counts = {r["key"]: r["count"] for r in big.groupBy("key").count().collect()}
+    rows = heaviest_keys(big, "key", per_task=10, k=3).collect()
     assert len(rows) == 3
     assert rows[0]["heavy_key"] == "hot"
-    assert all(r["heavy_key"] is not None for r in rows)
+    for r in rows:
+        assert counts[r["heavy_key"]] > 10
+        assert r["heavy_buckets"] == -(-counts[r["heavy_key"]] // 10)
+    # Keys that fit one task are not split.
+    assert heaviest_keys(big, "key", per_task=10_000).count() == 0
+
+
+def test_a_heavy_null_key_is_spread(spark):
+    # Invented rows: most keys are NULL, which never match but must all be kept by a left join.
+    big = spark.range(900).select(F.when(F.col("id") % 9 == 0, F.lit("a")).alias("key"))
+    heavy = F.broadcast(heaviest_keys(big, "key", per_task=100))
+    buckets = spread_rows(big, "key", heavy).filter(F.col("key").isNull()).select("big_bucket").distinct()
+    assert buckets.count() == 8
+    small = spark.createDataFrame([("a", 1)], "s_key string, v long")
+    joined = skew_safe_join(big, small, "key", "s_key", "left", per_task=100)
+    assert joined.count() == 900
+    assert joined.filter(F.col("v") == 1).count() == 100
 
 
 def test_copies_of_one_row_spread_over_buckets(spark):
@@ -53,15 +78,15 @@ def test_copies_of_one_row_spread_over_buckets(spark):
     copies = spark.range(4000).select(F.lit("hot").alias("key"), F.lit(7).alias("t"))
     light = spark.createDataFrame([("a", 1), ("b", 2)], "key string, t long")
     big = copies.unionByName(light).repartition(4)
-    heavy = F.broadcast(heaviest_keys(big, "key", k=1))
+    heavy = F.broadcast(heaviest_keys(big, "key", per_task=500))
+    spread = spread_rows(big, "key", heavy)
     sizes = {
         r["big_bucket"]: r["count"]
-        for r in spread_rows(big, "key", heavy, 8).filter(F.col("key") == "hot").groupBy("big_bucket").count().collect()
+        for r in spread.filter(F.col("key") == "hot").groupBy("big_bucket").count().collect()
     }
     assert len(sizes) == 8
-    assert max(sizes.values()) < 4000 / 4
-    light_buckets = spread_rows(big, "key", heavy, 8).filter(F.col("key") != "hot").select("big_bucket")
-    assert {r[0] for r in light_buckets.collect()} == {0}
+    assert max(sizes.values()) < 1000
+    assert {r[0] for r in spread.filter(F.col("key") != "hot").select("big_bucket").collect()} == {0}
 
 
 def test_copies_join_like_a_plain_join(spark):
@@ -70,10 +95,20 @@ def test_copies_join_like_a_plain_join(spark):
     small = spark.createDataFrame([("hot", 0), ("hot", 1)], "s_key string, limit long")
     condition = F.col("t") <= F.col("limit")
     plain = big.join(small, (big["key"] == small["s_key"]) & condition, "inner")
-    spread = skew_safe_join(big, small, "key", "s_key", "inner", condition, k=1, buckets=6)
+    spread = skew_safe_join(big, small, "key", "s_key", "inner", condition, per_task=100)
     assert bag(spread) == bag(plain)
 
 
+def test_rows_per_task_comes_from_the_session(spark):
+    big = spark.range(10).select(F.lit("a").alias("key"))
+    spark.conf.set(ROWS_PER_TASK_SETTING, "3")
+    try:
+        assert rows_per_task(big) == 3
+    finally:
+        spark.conf.unset(ROWS_PER_TASK_SETTING)
+    assert rows_per_task(big) == ROWS_PER_TASK
+
+
 # Random small sides: few key values so some are hot, NULL keys, and repeated rows.
 _keys = st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d"]))
 _big_rows = st.lists(st.tuples(_keys, st.integers(0, 5)), max_size=60)
@@ -81,11 +116,16 @@ _small_rows = st.lists(st.tuples(_keys, st.integers(0, 5)), max_size=8)
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(big_rows=_big_rows, small_rows=_small_rows, how=st.sampled_from(["inner", "left"]))
-def test_random_sides_join_like_a_plain_join(spark, big_rows, small_rows, how):
+@given(
+    big_rows=_big_rows,
+    small_rows=_small_rows,
+    how=st.sampled_from(["inner", "left"]),
+    per_task=st.integers(1, 8),
+)
+def test_random_sides_join_like_a_plain_join(spark, big_rows, small_rows, how, per_task):
     big = spark.createDataFrame(big_rows, "key string, t long")
     small = spark.createDataFrame(small_rows, "s_key string, limit long")
     condition = F.col("t") <= F.col("limit")
     plain = big.join(small, (big["key"] == small["s_key"]) & condition, how)
-    spread = skew_safe_join(big, small, "key", "s_key", how, condition, k=2, buckets=3)
+    spread = skew_safe_join(big, small, "key", "s_key", how, condition, per_task=per_task)
     assert bag(spread) == bag(plain)

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from clicktrail.operators import attribution as attr
 from clicktrail.operators import leads as lead_reports
 from clicktrail.operators import traffic
+from clicktrail.operators.skew import ROWS_PER_TASK_SETTING
 from clicktrail.plans import jobs, reports
 from clicktrail.sources import schemas, sinks
 from clicktrail.sources.tables import SchemaMismatch, Tables, read_typed
@@ -154,7 +155,12 @@ def test_sessions_are_scanned_once_per_attribution(spark, small_location, name):
 
 
 def test_converters_add_only_a_narrow_count_of_heavy_visitors(spark, small_location):
-    final, scans = _final_session_scans(reports.attribute_converters(spark, small_location))
+    # A small figure per task, so that the busiest visitors are split at this scale too.
+    spark.conf.set(ROWS_PER_TASK_SETTING, "2")
+    try:
+        final, scans = _final_session_scans(reports.attribute_converters(spark, small_location))
+    finally:
+        spark.conf.unset(ROWS_PER_TASK_SETTING)
     assert len(scans) == 2
     narrow = [line for line in scans if "ReadSchema: struct<visitor_id:string,medium:string>" in line]
     assert len(narrow) == 1
