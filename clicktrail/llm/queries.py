@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import bpe, jaccard_join, packing, quality, sharding, warc
+from clicktrail.llm import (
+    bpe,
+    jaccard_join,
+    language_model,
+    licenses,
+    neighbours,
+    packing,
+    quality,
+    secrets,
+    sharding,
+    warc,
+)
 
 
 def documents(spark: SparkSession, location: str) -> DataFrame:
@@ -88,3 +99,48 @@ def group_near_copies(spark: SparkSession, location: str) -> DataFrame:
     """The component of each document under links of 90 percent equal three-word shingles."""
     groups = jaccard_join.group_similar(documents(spark, location), words_each=3, percent=90)
     return jaccard_join.smallest_in_group(groups).select(F.col("doc").alias("doc_id"), "n_shingles", "component_id")
+
+
+def scan_licenses(spark: SparkSession, location: str) -> DataFrame:
+    """The licences found in each document, with the closest passage's score; one row per licence."""
+    found = licenses.find_licenses(documents(spark, location).select("doc_id", "text"))
+    return found.select("doc_id", F.explode("licenses").alias("match")).select("doc_id", "match.license", "match.dice")
+
+
+def scan_secrets(spark: SparkSession, location: str) -> DataFrame:
+    """Counts of credentials by kind and where they stand, per document."""
+    found = secrets.find_secrets(documents(spark, location).select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s["kind"] != "novel")
+    counts = [
+        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in secrets.KINDS
+    ]
+    return found.select(
+        "doc_id",
+        *counts[:3],
+        F.sha2(secrets.listed(base).cast("binary"), 256).alias("base_sha256"),
+        secrets.listed(F.col("spans")).alias("spans"),
+        counts[3],
+    )
+
+
+def score_texts(spark: SparkSession, location: str) -> DataFrame:
+    """Log probabilities of each document under the attention model and a plain word model."""
+    scored = language_model.score_documents(documents(spark, location), bpe.tokenizer_path())
+    return scored.select(
+        F.col("doc").alias("doc_id"),
+        "held_out",
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "n_subwords",
+    )
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth one."""
+    vectors = spark.read.parquet(f"{location}/embeddings.parquet")
+    found = neighbours.nearest(vectors, F.col("vec_id") % 100 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
