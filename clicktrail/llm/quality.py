@@ -36,12 +36,8 @@ BOILERPLATE = (
 )
 
 
-def repeated_words(words: Column) -> Column:
+def repeated_words(text_words: Column) -> Column:
     """How many words lie in a three-word window that occurs at least twice in the text."""
-    last = F.size(words) - WINDOW_WORDS
-
-    def window(at: Column) -> Column:
-        return F.xxhash64(*(F.get(words, at + i) for i in range(WINDOW_WORDS)))
 
     def covered(windows: Column) -> Column:
         placed = F.sort_array(F.transform(windows, lambda h, at: F.struct(h.alias("h"), at.alias("at"))))
@@ -56,8 +52,14 @@ def repeated_words(words: Column) -> Column:
 
         return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(placed, in_repeats))
 
-    windows = F.transform(F.sequence(F.lit(0), last), window)
-    return F.when(last < 1, 0).otherwise(let(windows, covered)).cast("long")
+    def counted(words: Column) -> Column:
+        last = F.size(words) - WINDOW_WORDS
+        starts = F.sequence(F.lit(0), last)
+        windows = F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + i) for i in range(WINDOW_WORDS))))
+        return F.when(last < 1, 0).otherwise(let(windows, covered)).cast("long")
+
+    # The words are bound once here: a filter on the count may be pushed below the column that holds them.
+    return let(text_words, counted)
 
 
 def line_passes(line: Column) -> Column:

@@ -6,7 +6,7 @@ rows of its table and reduces the operator's output to ids, counts and digests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm import (
@@ -111,16 +111,18 @@ def scan_secrets(spark: SparkSession, location: str) -> DataFrame:
     """Counts of credentials by kind and where they stand, per document."""
     found = secrets.find_secrets(documents(spark, location).select("doc_id", "text"))
     base = F.filter("spans", lambda s: s["kind"] != "novel")
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in secrets.KINDS
-    ]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
         "doc_id",
-        *counts[:3],
+        count("assign"),
+        count("access"),
+        count("hex"),
         F.sha2(secrets.listed(base).cast("binary"), 256).alias("base_sha256"),
         secrets.listed(F.col("spans")).alias("spans"),
-        counts[3],
+        count("novel"),
     )
 
 
