@@ -7,20 +7,15 @@ Four attribution rules are in use, and they give different answers on purpose:
 * :func:`attribute_non_organic` as the first, with any tagged non-organic medium counting
 * :func:`attribute_drop_stale` latest paid session with any lead, dropping stale pairs
 
-Plan shape. Picking "the latest session per visitor" is written as a grouped
-``max`` over a struct whose first fields order the rows (NULL visit_date first,
-so it counts as the latest), not as a ``row_number`` window. A window sends every
-row of a visitor to one task and sorts it there, and one shared fallback cookie
-can hold a tenth or more of all visits; the grouped ``max`` is reduced map-side
-first, so that cookie becomes one row per map task before the shuffle. The
-latest session is picked before leads are joined, so the join sees one row per
-visitor instead of sessions x leads. Leads are matched with an inner join,
-reduced to one lead per visitor with a grouped ``min``, and only then
-left-joined back. The joins that meet raw rows keyed by visitor (leads to visit
-times, and the converters' sessions to lead times) spread their heaviest
-visitors over several tasks (:mod:`clicktrail.operators.skew`).
-
-Among several qualifying leads the earliest is taken (then the smallest lead_id);
+Plan shape. The latest session and the latest lead of each visitor are grouped
+``max`` values over structs, not windows: a shared fallback cookie that holds a
+tenth or more of all visits becomes one row per map task before the shuffle. If a
+visitor's latest lead does not follow the click, no lead does, so one lead per
+visitor decides, and both sides of the join have one row per visitor. Only the
+converters' rule joins raw sessions; it spreads the heaviest visitors over
+several tasks (:mod:`clicktrail.operators.skew`).
+
+Among several qualifying leads the latest is taken (then the largest lead_id);
 among sessions at the same latest instant the largest (source, medium, campaign)
 wins. Both choices are deterministic, so reruns and repartitioning agree.
 """
@@ -37,6 +32,7 @@ from clicktrail.functions.rules import ORGANIC_MEDIUM, PAID_MEDIUMS
 from clicktrail.operators.skew import skew_safe_join
 
 LEAD_FIELDS = ("lead_id", "created_at", "amount", "closing_reason", "status_id")
+_OTHER_LEAD_FIELDS = ("lead_id", "amount", "closing_reason", "status_id")
 
 ATTRIBUTED_COLUMNS = (
     "visitor_id",
@@ -58,30 +54,19 @@ def paid_sessions(sessions: DataFrame, paid: Iterable[str] = PAID_MEDIUMS) -> Da
 
 
 def _session_struct(*extra: Column) -> Column:
-    """Orders sessions by recency: a NULL visit_date first (latest), then time, then tags.
-
-    The visitor_id rides along as the last field, so callers read it from the
-    aggregate's result instead of from the grouping key. Filters on it (such
-    as the NULL test a join adds) then stay above the aggregate, every use of
-    the per-visitor table has the same plan below it, and Spark computes the
-    aggregate's shuffle once and reuses it instead of scanning sessions again.
-    """
+    """Orders sessions by recency: a NULL visit_date first (latest), then time, then tags."""
     return F.struct(
         latest_first(F.col("visit_date")).alias("undated"),
         F.col("visit_date"),
         F.col("source"),
         F.col("medium"),
         F.col("campaign"),
-        F.col("visitor_id"),
         *extra,
     )
 
 
 def _session_fields(struct_name: str) -> list[Column]:
-    return [
-        F.col(f"{struct_name}.{name}").alias(name)
-        for name in ("visitor_id", "visit_date", "source", "medium", "campaign")
-    ]
+    return [F.col(f"{struct_name}.{name}").alias(name) for name in ("visit_date", "source", "medium", "campaign")]
 
 
 def latest_session(sessions: DataFrame) -> DataFrame:
@@ -91,55 +76,41 @@ def latest_session(sessions: DataFrame) -> DataFrame:
     counts as the latest; repeated rows change nothing.
     """
     last = F.max(_session_struct()).alias("last")
-    return sessions.groupBy("visitor_id").agg(last).select(*_session_fields("last"))
+    return sessions.groupBy("visitor_id").agg(last).select("visitor_id", *_session_fields("last"))
 
 
-def _dated_leads(leads: DataFrame) -> DataFrame:
-    return leads.filter(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
+def latest_lead(leads: DataFrame) -> DataFrame:
+    """One row per visitor_id that has dated leads: ``visitor_id`` and its latest ``lead`` as a struct."""
+    dated = leads.filter(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
+    return dated.groupBy("visitor_id").agg(F.max(F.struct("created_at", *_OTHER_LEAD_FIELDS)).alias("lead"))
 
 
-def _visit_times(visits: DataFrame) -> DataFrame:
-    return visits.filter(F.col("visitor_id").isNotNull()).select(
-        F.col("visitor_id").alias("v_visitor"), F.col("visit_date").alias("v_time")
-    )
-
+def _lead_fields(lead: Column) -> list[Column]:
+    return [lead[name].alias(name) for name in LEAD_FIELDS]
 
-def first_lead_after(visits: DataFrame, leads: DataFrame) -> DataFrame:
-    """Per visitor of ``visits``: the earliest lead created at or after its visit_date.
 
-    Returns visitor_id and a ``lead`` struct of the lead fields. Visitors with
-    no such lead (or a NULL time on either side) are absent.
-    """
-    pairs = skew_safe_join(
-        _dated_leads(leads),
-        _visit_times(visits),
-        "visitor_id",
-        "v_visitor",
-        how="inner",
-        condition=F.col("created_at") >= F.col("v_time"),
-    )
-    return pairs.groupBy("visitor_id").agg(F.min(F.struct(*LEAD_FIELDS)).alias("lead"))
-
-
-def _with_lead(visits: DataFrame, chosen: DataFrame, how: str = "left") -> DataFrame:
-    joined = visits.join(chosen, "visitor_id", how)
-    return joined.select(
+def _with_lead(visits: DataFrame, leads: DataFrame, *extra: Column) -> DataFrame:
+    """Each visitor's session with their latest lead, or NULL lead fields where it came before the session."""
+    joined = visits.join(latest_lead(leads), "visitor_id", "left")
+    after_click = F.when(F.col("lead.created_at") >= F.col("visit_date"), F.col("lead"))
+    return joined.withColumn("lead", after_click).select(
         "visitor_id",
         "visit_date",
         F.col("source").alias("utm_source"),
         F.col("medium").alias("utm_medium"),
         F.col("campaign").alias("utm_campaign"),
-        *[F.col(f"lead.{name}").alias(name) for name in LEAD_FIELDS],
+        *extra,
+        *_lead_fields(F.col("lead")),
     )
 
 
 def credit_leads(visits: DataFrame, leads: DataFrame) -> DataFrame:
-    """Attach to each :func:`latest_session` row the earliest lead created at or after it.
+    """Attach to each :func:`latest_session` row the visitor's latest lead created at or after it.
 
     Returns the attributed columns (visitor_id, visit_date, utm_*, lead fields);
     lead fields are NULL where no such lead exists.
     """
-    return _with_lead(visits, first_lead_after(visits, leads)).select(*ATTRIBUTED_COLUMNS)
+    return _with_lead(visits, leads).select(*ATTRIBUTED_COLUMNS)
 
 
 def attribute_visitors(
@@ -169,18 +140,9 @@ def attribute_visitors_by_ad(
         paid_sessions(sessions, paid)
         .groupBy("visitor_id")
         .agg(last)
-        .select(*_session_fields("last"), F.col("last.content").alias("content"))
-    )
-    joined = visits.join(first_lead_after(visits, leads), "visitor_id", "left")
-    return joined.select(
-        "visitor_id",
-        "visit_date",
-        F.col("source").alias("utm_source"),
-        F.col("medium").alias("utm_medium"),
-        F.col("campaign").alias("utm_campaign"),
-        F.col("content").alias("utm_content"),
-        *[F.col(f"lead.{name}").alias(name) for name in LEAD_FIELDS],
+        .select("visitor_id", *_session_fields("last"), F.col("last.content").alias("content"))
     )
+    return _with_lead(visits, leads, F.col("content").alias("utm_content"))
 
 
 def attribute_non_organic(
@@ -192,9 +154,7 @@ def attribute_non_organic(
     ``yyyy-MM-dd`` day strings. NULL mediums do not qualify.
     """
     qualifying = sessions.filter(F.col("medium") != organic)
-    visits = latest_session(qualifying)
-    attributed = _with_lead(visits, first_lead_after(visits, leads))
-    return attributed.select(
+    return _with_lead(latest_session(qualifying), leads).select(
         "visitor_id",
         day_string(F.col("visit_date")).alias("visit_date"),
         F.lower(F.col("utm_source")).alias("utm_source"),
@@ -223,10 +183,7 @@ def attribute_converters(
     with its visitor's latest lead time only: a session pairs with some lead
     exactly when it is at or before that maximum.
     """
-    dated = _dated_leads(leads)
-    bound = dated.groupBy(F.col("visitor_id").alias("b_visitor")).agg(
-        F.max("created_at").alias("last_lead_at")
-    )
+    bound = latest_lead(leads).select(F.col("visitor_id").alias("b_visitor"), "lead")
     marked = skew_safe_join(
         paid_sessions(sessions, paid).select("visitor_id", "visit_date", "source", "medium", "campaign"),
         bound,
@@ -234,17 +191,23 @@ def attribute_converters(
         "b_visitor",
         how="left",
     )
-    pairs_with_lead = F.coalesce(F.col("visit_date") <= F.col("last_lead_at"), F.lit(False))
+    pairs_with_lead = F.coalesce(F.col("visit_date") <= F.col("lead.created_at"), F.lit(False))
 
-    # One aggregate gives each visitor's latest paired and latest unpaired session. The
-    # flag rides inside the struct (like visitor_id), so both uses below read the same
+    # One aggregate gives each visitor's latest paired and latest unpaired session. Both uses below
+    # test the flag inside the struct, not the grouping key, so their filters stay above the
     # aggregate and its shuffle is computed once.
     flagged = marked.withColumn("paired", pairs_with_lead)
     per_visitor = flagged.groupBy("visitor_id", "paired").agg(
-        F.max(_session_struct(F.col("paired"))).alias("last")
+        F.max(_session_struct(F.col("visitor_id"), F.col("paired"), F.col("lead"))).alias("last")
+    )
+    converters = per_visitor.filter(F.col("last.paired")).select(
+        "last.visitor_id",
+        "last.visit_date",
+        F.col("last.source").alias("utm_source"),
+        F.col("last.medium").alias("utm_medium"),
+        F.col("last.campaign").alias("utm_campaign"),
+        *_lead_fields(F.col("last.lead")),
     )
-    visits = per_visitor.filter(F.col("last.paired")).select(*_session_fields("last"))
-    converters = _with_lead(visits, first_lead_after(visits, dated), how="inner")
 
     unpaired = per_visitor.filter(~F.col("last.paired"))
     last = unpaired.agg(F.max("last").alias("last")).filter(F.col("last").isNotNull())
@@ -263,11 +226,6 @@ def attribute_converters(
     return converters.select(*ATTRIBUTED_COLUMNS).unionByName(fallback)
 
 
-def _stale(created_at: Column, visit_date: Column) -> Column:
-    """A lead is stale when it was created before the click; a NULL time is not stale."""
-    return F.coalesce(created_at < visit_date, F.lit(False))
-
-
 def attribute_drop_stale(
     sessions: DataFrame, leads: DataFrame, paid: Iterable[str] = PAID_MEDIUMS
 ) -> DataFrame:
@@ -275,28 +233,17 @@ def attribute_drop_stale(
 
     Per visitor_id (NULL ids one group) the latest paid session is paired with
     one of the visitor's leads of any date. The visitor is dropped when that
-    lead was created before the session. A non-stale lead is preferred, so a
-    visitor is dropped exactly when all of their leads predate the click;
-    visitors without leads are kept. NULL or missing amounts become 0 and
+    lead was created before the session. The latest lead is taken, an undated one
+    before all others, so a visitor is dropped exactly when all of their leads
+    predate the click; visitors without leads are kept. NULL or missing amounts become 0 and
     visit_date is cut to the day.
     """
     visits = latest_session(paid_sessions(sessions, paid))
-    known = leads.filter(F.col("visitor_id").isNotNull())
-    pairs = skew_safe_join(
-        known, _visit_times(visits), "visitor_id", "v_visitor", how="inner"
-    )
-    choice = pairs.groupBy("visitor_id").agg(
-        F.min(
-            F.struct(
-                _stale(F.col("created_at"), F.col("v_time")).alias("stale"),
-                F.col("created_at").isNull().alias("undated"),
-                *LEAD_FIELDS,
-            )
-        ).alias("lead")
-    )
-    kept = visits.join(choice, "visitor_id", "left").filter(
-        ~F.coalesce(F.col("lead.stale"), F.lit(False))
-    )
+    undated = F.col("created_at").isNull().alias("undated")
+    last_lead = F.max(F.struct(undated, "created_at", *_OTHER_LEAD_FIELDS)).alias("lead")
+    choice = leads.filter(F.col("visitor_id").isNotNull()).groupBy("visitor_id").agg(last_lead)
+    stale = F.coalesce(F.col("lead.created_at") < F.col("visit_date"), F.lit(False))
+    kept = visits.join(choice, "visitor_id", "left").filter(~stale)
     return kept.select(
         "visitor_id",
         F.col("source").alias("utm_source"),

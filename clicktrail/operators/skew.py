@@ -34,8 +34,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At most this many heavy keys are split; each split key sends one small row per bucket.
-HEAVY_KEYS = 1024
 # Rows of one key that one join task takes at most, unless the session sets its own figure.
 ROWS_PER_TASK = 1_000_000
 ROWS_PER_TASK_SETTING = "clicktrail.skew.rowsPerTask"
@@ -46,17 +44,15 @@ def rows_per_task(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
 
 
-def heaviest_keys(df: DataFrame, key: str, per_task: int, k: int = HEAVY_KEYS) -> DataFrame:
-    """Keys of ``df`` (NULL included) with more than ``per_task`` rows, the ``k`` largest.
+def heaviest_keys(df: DataFrame, key: str, per_task: int) -> DataFrame:
+    """Keys of ``df`` (NULL included) with more than ``per_task`` rows.
 
-    Returns ``heavy_key`` and ``heavy_buckets`` = ceil(rows / per_task), at most ``k`` rows.
+    Returns ``heavy_key`` and ``heavy_buckets`` = ceil(rows / per_task).
     """
     return (
         df.groupBy(key)
         .count()
         .filter(F.col("count") > per_task)
-        .orderBy(F.desc("count"), F.asc_nulls_first(key))
-        .limit(k)
         .select(
             F.col(key).alias("heavy_key"),
             F.ceil(F.col("count") / F.lit(per_task)).cast("int").alias("heavy_buckets"),
@@ -81,7 +77,6 @@ def skew_safe_join(
     small_key: str,
     how: str,
     condition: Column | None = None,
-    k: int = HEAVY_KEYS,
     per_task: int | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``big_key == small_key`` (and ``condition``).
@@ -94,11 +89,12 @@ def skew_safe_join(
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
     per_task = per_task or rows_per_task(big)
-    heavy = F.broadcast(heaviest_keys(big, big_key, per_task, k))
+    heavy = F.broadcast(heaviest_keys(big, big_key, per_task))
 
     big_side = spread_rows(big, big_key, heavy)
 
-    copies = small.join(heavy, small[small_key] == heavy["heavy_key"], "left")
+    # Null-safe on both sides, so that both joins read the same count of heavy keys.
+    copies = small.join(heavy, small[small_key].eqNullSafe(heavy["heavy_key"]), "left")
     each_bucket = F.sequence(F.lit(0), F.col("heavy_buckets") - 1)
     small_side = copies.withColumn(
         "small_bucket",

@@ -1,7 +1,7 @@
 """End-to-end jobs that read the input tables and save their results.
 
 Each job takes ``(spark, location)`` plus an optional ``target``; without a
-target it writes below the shared checkpoint folder (see
+target it writes to a new folder below the shared checkpoint folder (see
 :func:`~clicktrail.plans.runtime.output_path`). Every job writes with
 ``mode("overwrite")``, so running it twice on unchanged inputs leaves the same
 files, and returns a DataFrame read back from what it wrote.
@@ -9,6 +9,9 @@ files, and returns a DataFrame read back from what it wrote.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,7 +59,8 @@ RANGE_MART_SCHEMA = T.StructType(
 
 
 def _target(spark: SparkSession, target: str | None, *parts: str) -> str:
-    return target or output_path(spark, *parts)
+    """``target``, or a new folder of this run below the shared checkpoint folder."""
+    return target or output_path(spark, *parts, uuid.uuid4().hex)
 
 
 # Loaders
@@ -67,7 +71,7 @@ def load_table(
 ) -> DataFrame:
     """Read ``source`` with the declared ``schema`` (failing on any mismatch) and save it at ``target``."""
     read_typed(spark, source, schema, table).write.mode("overwrite").parquet(target)
-    return read_typed(spark, target, schema, table)
+    return spark.read.schema(schema).parquet(target)
 
 
 def load_sessions(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -90,7 +94,7 @@ def load_ad_spend(spark: SparkSession, location: str, target: str | None = None)
     tables = Tables(spark, location)
     path = _target(spark, target, "tables", "ad_spend")
     spend.stack_ads(tables.vk_ads(), tables.ya_ads()).write.mode("overwrite").parquet(path)
-    return read_typed(spark, path, schemas.ADS, "ad_spend")
+    return spark.read.schema(schemas.ADS).parquet(path)
 
 
 # CSV reports
@@ -125,8 +129,11 @@ MART_ROWS_PER_FILE = 5_000_000
 
 
 def by_day(mart: DataFrame) -> DataFrame:
-    """Cluster mart rows by visit day so each day folder gets few files, not one per task."""
-    return mart.select(*marts.MART_COLUMNS).repartition("visit_date")
+    """Cluster mart rows by visit day, so each day folder gets few files.
+
+    Adaptive execution splits a day that is too large for one task and merges small ones.
+    """
+    return mart.select(*marts.MART_COLUMNS).hint("rebalance", "visit_date")
 
 
 def write_mart(mart: DataFrame, path: str) -> None:
@@ -172,6 +179,29 @@ DASHBOARD_REPORTS = {
 }
 
 
+DASHBOARD_COLUMNS = (
+    "report",
+    "week",
+    "utm_source",
+    "utm_medium",
+    "utm_campaign",
+    "visitors_count",
+    "leads_count",
+    "purchases_count",
+    "count_utm_source",
+    "conversion_leads",
+    "conversion_paid",
+    "total_cost",
+    "revenue",
+    "source_total_cost",
+    "source_revenue",
+    "cpu",
+    "cpl",
+    "cppu",
+    "roi",
+)
+
+
 def dashboard_reports(spark: SparkSession, mart_path: str) -> dict[str, DataFrame]:
     """The fifteen mart reports, each reading the saved mart at ``mart_path``."""
     mart = read_mart(spark, mart_path)
@@ -192,3 +222,18 @@ def run_dashboard(spark: SparkSession, location: str, target: str | None = None)
         written[name] = sinks.export_csv(df, f"{root}/{name}")
     return written
 
+
+def dashboard_reports_from_saved_mart(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Build the mart once, save every mart report as CSV and return all their rows as saved.
+
+    ``report`` names the report of each row; columns that a report lacks are NULL.
+    """
+    root = _target(spark, target, "dashboard")
+    written = run_dashboard(spark, location, root)
+    schemas_by_report = {name: df.schema for name, df in dashboard_reports(spark, f"{root}/channel_mart").items()}
+    saved = [
+        sinks.read_csv_report(spark, path, schemas_by_report[name]).select(F.lit(name).alias("report"), "*")
+        for name, path in written.items()
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), saved)
+    return rows.select(*DASHBOARD_COLUMNS)

@@ -4,30 +4,33 @@ New visits, leads and spend arrive as new Parquet files in the input folders.
 A :class:`MartStore` keeps, beside the mart, what it was built from:
 
 * ``state/visits/v<N>``  the latest paid session of every visitor (one row each)
-* ``state/files``        the input files each version has taken in (new ones only,
-  or all of them for a build)
+* ``state/files``        the input files each version has taken in, with their
+  sizes and times (new ones only, or all of them for a build)
+* ``state/touched``      the days each version set out to replace
 
 A refresh reads only the files it has not seen. The latest paid session is a
 maximum, so merging the saved maxima with the new sessions gives the new
-maxima without reading old sessions again. The days it must rebuild are the
-old and new click days of every visitor touched by a new session or lead,
-plus every day of new spend; only those day partitions of the mart are
-replaced (dynamic partition overwrite), and all other days keep their saved
-files. Each rewritten day also holds one marker row with ``visitors_count = 0``,
-which :func:`~clicktrail.plans.jobs.read_mart` skips, so a day left without any
+maxima without reading old sessions again. It replaces the old and new click
+days of every visitor whose last click moved, the click days of visitors with
+a new lead, and every day of new spend; all other days keep their saved files.
+Each rewritten day also holds one marker row with ``visitors_count = 0``, which
+:func:`~clicktrail.plans.jobs.read_mart` skips, so a day left without any
 visitor is still replaced.
 
-Recovery. The file list of a version is appended last, so it is the commit
-point: a refresh stopped earlier left the previous version current, and
-running it again recomputes the same days from the same inputs and writes the
-same rows. A second refresh with no new files changes nothing. If an input
-file seen before disappears, the store cannot tell what changed and rebuilds.
+Recovery. The touched days are recorded before the mart is changed and the file
+list after it, as the commit point. A run that stopped in between leaves days
+of an uncommitted version; the next run replaces them too, whatever else has
+arrived. A second refresh with no new files changes nothing. If a known input
+file was changed or removed, or a build was stopped, the store rebuilds.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +43,8 @@ from clicktrail.sources import schemas
 from clicktrail.sources.tables import Tables, read_typed
 
 INPUTS = ("sessions", "leads", "vk_ads", "ya_ads")
-
-# Above this many touched days a refresh is nearly a rebuild, so the store rebuilds instead.
-_MAX_TOUCHED_DAYS = 10000
+FILES = "table string, file string, size long, modified timestamp"
+SESSION_COLUMNS = ("visitor_id", "visit_date", "source", "medium", "campaign")
 
 
 @dataclass
@@ -52,163 +54,161 @@ class MartStore:
     spark: SparkSession
     root: str
 
-    @property
-    def mart_path(self) -> str:
-        return f"{self.root.rstrip('/')}/mart"
+    def _path(self, *parts: str) -> str:
+        return "/".join([self.root.rstrip("/"), *parts])
 
     @property
-    def files_path(self) -> str:
-        return f"{self.root.rstrip('/')}/state/files"
+    def mart_path(self) -> str:
+        return self._path("mart")
 
     def visits_path(self, version: int) -> str:
-        return f"{self.root.rstrip('/')}/state/visits/v{version:06d}"
+        return self._path("state", "visits", f"v{version:06d}")
 
     def mart(self) -> DataFrame:
         return jobs.read_mart(self.spark, self.mart_path)
 
     # State
 
-    def _committed(self) -> tuple[int, dict[str, set[str]]]:
-        """The current version and the input files it has taken in (version 0: nothing yet)."""
+    def _saved(self, name: str, schema: str) -> DataFrame:
+        """A state table, empty before its first row is saved."""
         try:
-            files = self.spark.read.parquet(self.files_path)
-        except Exception as missing:
-            if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing):
-                return 0, {t: set() for t in INPUTS}
+            return self.spark.read.schema(schema).parquet(self._path("state", name))
+        except AnalysisException as missing:
+            if "PATH_NOT_FOUND" in str(missing):
+                return self.spark.createDataFrame([], schema)
             raise
-        latest, base = files.agg(
-            F.max("version"), F.max(F.when(F.col("base"), F.col("version")))
-        ).first()
-        seen = {t: set() for t in INPUTS}
-        for row in files.filter(F.col("version") >= base).select("table", "file").collect():
-            seen[row["table"]].add(row["file"])
-        return latest, seen
-
-    def _commit(self, version: int, files: dict[str, list[str]], base: bool) -> None:
-        """Record a version: all input files after a build (``base``), else only the new ones.
-
-        Storing only new files keeps the manifest linear in the number of files;
-        the files taken in are those of the latest base version and every later one.
-        """
-        rows = [(version, base, table, path) for table, paths in files.items() for path in paths]
-        manifest = self.spark.createDataFrame(rows, "version long, base boolean, table string, file string")
-        manifest.coalesce(1).write.mode("append").parquet(self.files_path)
 
-    @staticmethod
-    def _current_files(tables: Tables) -> dict[str, list[str]]:
-        spark = tables.spark
-        return {t: sorted(spark.read.parquet(tables.path(t)).inputFiles()) for t in INPUTS}
+    def _files(self) -> DataFrame:
+        return self._saved("files", f"version long, base boolean, {FILES}")
+
+    def _touched(self) -> DataFrame:
+        return self._saved("touched", "version long, build boolean, day date")
+
+    def _version(self) -> int:
+        """The last committed version (0: nothing yet)."""
+        return self._files().agg(F.max("version")).first()[0] or 0
+
+    def _commit(self, version: int, files: DataFrame, base: bool) -> None:
+        """Record a version: all input files after a build (``base``), else only the new ones."""
+        rows = files.select(F.lit(version).cast("long").alias("version"), F.lit(base).alias("base"), "table", "file", "size", "modified")
+        rows.write.mode("append").parquet(self._path("state", "files"))
+
+    def _begin(self, version: int, days: DataFrame, build: bool = False) -> None:
+        rows = days.select(F.lit(version).cast("long").alias("version"), F.lit(build).alias("build"), "day")
+        rows.write.mode("append").parquet(self._path("state", "touched"))
+
+    def _current_files(self, tables: Tables) -> DataFrame:
+        """The input files that hold rows, as :data:`FILES`; found by tasks, not listed in the driver."""
+        parts = [
+            self.spark.read.parquet(tables.path(t))
+            .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+            .distinct()
+            .select(F.lit(t), "file_path", "file_size", "file_modification_time")
+            for t in INPUTS
+        ]
+        return reduce(DataFrame.union, parts).toDF("table", "file", "size", "modified")
 
     # Jobs
 
     def build(self, tables: Tables) -> DataFrame:
         """Build the mart and its state from the whole input tables."""
-        version, _ = self._committed()
-        current = self._current_files(tables)
+        version = self._version() + 1
+        files = self._listed(tables, version)
+        self._begin(version, self.spark.createDataFrame([(None,)], "day date"), build=True)
         visits = attr.latest_session(attr.paid_sessions(tables.sessions()))
-        visits.write.mode("overwrite").parquet(self.visits_path(version + 1))
-        saved = self.spark.read.parquet(self.visits_path(version + 1))
+        visits.write.mode("overwrite").parquet(self.visits_path(version))
+        saved = self.spark.read.parquet(self.visits_path(version))
         visitors = attr.credit_leads(saved, tables.leads())
         by_platform = spend.spend_by_platform_day(tables.vk_ads(), tables.ya_ads())
         jobs.write_mart(marts.channel_mart(visitors, by_platform), self.mart_path)
-        self._commit(version + 1, current, base=True)
+        self._commit(version, files, base=True)
         return self.mart()
 
     def refresh(self, tables: Tables) -> DataFrame:
         """Bring the mart up to date with the input files added since the last build or refresh."""
-        version, seen = self._committed()
-        if version == 0:
+        committed = self._version()
+        version = committed + 1
+        pending = self._touched().filter(F.col("version") > committed)
+        if not committed or not pending.filter("build").isEmpty():
             return self.build(tables)
-        current = self._current_files(tables)
-        if any(seen[t] - set(current[t]) for t in INPUTS):
+        current = self._listed(tables, version)
+        seen = self._files()
+        base = seen.filter("base").agg(F.max("version")).first()[0]
+        seen = seen.filter(F.col("version") >= base).select("table", "file", "size", "modified")
+        if not seen.join(current, ["table", "file", "size", "modified"], "left_anti").isEmpty():
             return self.build(tables)
-        new = {t: [f for f in current[t] if f not in seen[t]] for t in INPUTS}
-        if not any(new.values()):
+        new = current.join(seen, ["table", "file"], "left_anti")
+        arrived = {t: [] for t in INPUTS}
+        for row in new.select("table", "file").toLocalIterator():
+            arrived[row["table"]].append(unquote(row["file"]))
+        if not any(arrived.values()) and pending.isEmpty():
             return self.mart()
 
-        spark = self.spark
-        new_sessions = self._read(new["sessions"], schemas.SESSIONS, "sessions")
-        new_leads = self._read(new["leads"], schemas.LEADS, "leads")
-        new_vk = self._read(new["vk_ads"], schemas.ADS, "vk_ads")
-        new_ya = self._read(new["ya_ads"], schemas.ADS, "ya_ads")
-
-        old_visits = spark.read.parquet(self.visits_path(version))
-        new_paid = attr.paid_sessions(new_sessions).select(*old_visits.columns)
-        merged = attr.latest_session(old_visits.unionByName(new_paid))
-        merged.write.mode("overwrite").parquet(self.visits_path(version + 1))
-        visits = spark.read.parquet(self.visits_path(version + 1))
-
-        touched = (
-            new_paid.select("visitor_id")
-            .unionByName(new_leads.filter(F.col("visitor_id").isNotNull()).select("visitor_id"))
-            .distinct()
-        )
-        days = self._touched_days(old_visits, visits, touched, new_vk, new_ya)
-        if len(days) > _MAX_TOUCHED_DAYS:
-            return self.build(tables)
-        in_days = self._day_filter(days)
+        sessions = self._read(arrived["sessions"], schemas.SESSIONS, "sessions")
+        leads = self._read(arrived["leads"], schemas.LEADS, "leads")
+        ads = [self._read(arrived[t], schemas.ADS, t) for t in ("vk_ads", "ya_ads")]
+        visits = self._merge_visits(committed, version, sessions)
+        self._begin(version, self._touched_days(visits, leads, ads))
+        days = self._touched().filter(F.col("version") > committed).select("day").distinct()
 
-        day_visits = visits.filter(in_days(day(F.col("visit_date"))))
-        visitors = attr.credit_leads(day_visits, tables.leads())
+        def in_days(rows: DataFrame, column) -> DataFrame:
+            return rows.join(days, column.eqNullSafe(days["day"]), "left_semi")
+
+        visitors = attr.credit_leads(in_days(visits.select(*SESSION_COLUMNS), day(F.col("visit_date"))), tables.leads())
         by_platform = spend.spend_by_platform_day(
-            tables.vk_ads().filter(in_days(F.col("campaign_date"))),
-            tables.ya_ads().filter(in_days(F.col("campaign_date"))),
+            *(in_days(rows, F.col("campaign_date")) for rows in (tables.vk_ads(), tables.ya_ads()))
         )
-        rebuilt = marts.channel_mart(visitors, by_platform)
-        self._replace_days(rebuilt, days)
-        self._commit(version + 1, new, base=False)
+        self._replace_days(marts.channel_mart(visitors, by_platform), days)
+        self._commit(version, new, base=False)
         return self.mart()
 
     # Steps
 
+    def _listed(self, tables: Tables, version: int) -> DataFrame:
+        """The input files as they are now, saved so that files arriving later are left to the next run."""
+        path = self._path("state", "listings", f"v{version:06d}")
+        self._current_files(tables).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(FILES).parquet(path)
+
     def _read(self, files: list[str], schema, table: str) -> DataFrame:
         if files:
             return read_typed(self.spark, files, schema, table)
         return self.spark.createDataFrame([], schema)
 
-    @staticmethod
-    def _touched_days(old_visits, visits, touched, new_vk, new_ya) -> list:
-        def click_days(frame: DataFrame) -> DataFrame:
-            hit = frame.join(touched, frame["visitor_id"].eqNullSafe(touched["visitor_id"]), "left_semi")
-            return hit.select(day(F.col("visit_date")).alias("day"))
-
-        spend_days = new_vk.select(F.col("campaign_date").alias("day")).unionByName(
-            new_ya.select(F.col("campaign_date").alias("day"))
+    def _merge_visits(self, committed: int, version: int, sessions: DataFrame) -> DataFrame:
+        """Save each visitor's latest paid session, whether it ``moved``, and the one ``before``."""
+        old = self.spark.read.parquet(self.visits_path(committed)).select(*SESSION_COLUMNS)
+        new = attr.paid_sessions(sessions).select(*SESSION_COLUMNS)
+        latest, session = attr.latest_session(old.unionByName(new)), F.struct(*SESSION_COLUMNS)
+        before = old.select(F.col("visitor_id").alias("known_id"), session.alias("before"))
+        merged = latest.join(before, F.col("visitor_id").eqNullSafe(F.col("known_id")), "left").select(
+            *SESSION_COLUMNS, "before", (~session.eqNullSafe(F.col("before"))).alias("moved")
         )
-        found = click_days(old_visits).unionByName(click_days(visits)).unionByName(spend_days).distinct()
-        # At most one day past the cap reaches the driver; past it the store rebuilds.
-        return [row["day"] for row in found.limit(_MAX_TOUCHED_DAYS + 1).collect()]
+        merged.write.mode("overwrite").parquet(self.visits_path(version))
+        return self.spark.read.parquet(self.visits_path(version))
 
     @staticmethod
-    def _day_filter(days: list):
-        dated = [d for d in days if d is not None]
-        with_null = len(dated) < len(days)
-
-        def test(column):
-            hit = column.isin(dated) if dated else F.lit(False)
-            return hit | column.isNull() if with_null else hit
-
-        return test
-
-    def _replace_days(self, rebuilt: DataFrame, days: list) -> None:
+    def _touched_days(visits: DataFrame, leads: DataFrame, ads: list[DataFrame]) -> DataFrame:
+        now = day(F.col("visit_date")).alias("day")
+        moved = visits.filter("moved")
+        with_lead = visits.join(leads.select("visitor_id"), "visitor_id", "left_semi")
+        parts = [
+            moved.select(now),
+            moved.filter(F.col("before").isNotNull()).select(day(F.col("before.visit_date")).alias("day")),
+            with_lead.select(now),
+            *(rows.select(F.col("campaign_date").alias("day")) for rows in ads),
+        ]
+        return reduce(DataFrame.unionByName, parts).distinct()
+
+    def _replace_days(self, rebuilt: DataFrame, days: DataFrame) -> None:
         """Overwrite the partitions of ``days`` with their rebuilt rows.
 
         Every touched day also gets one marker row, so a day whose visitors all
         moved away is still overwritten (and then reads as empty).
         """
-        markers = self.spark.createDataFrame([(d,) for d in days], "visit_date date")
-        placeholders = markers.select(
-            "visit_date",
-            F.lit(0).cast("long").alias("visitors_count"),
-            F.lit(None).cast("string").alias("utm_source"),
-            F.lit(None).cast("string").alias("utm_medium"),
-            F.lit(None).cast("string").alias("utm_campaign"),
-            F.lit(None).cast("long").alias("total_cost"),
-            F.lit(0).cast("long").alias("leads_count"),
-            F.lit(0).cast("long").alias("purchases_count"),
-            F.lit(0).cast("long").alias("revenue"),
-        )
-        rows = jobs.by_day(rebuilt.select(*marts.MART_COLUMNS).unionByName(placeholders))
+        counts = ("visitors_count", "leads_count", "purchases_count", "revenue")
+        markers = days.select(F.col("day").alias("visit_date"), *(F.lit(0).cast("long").alias(c) for c in counts))
+        rows = jobs.by_day(rebuilt.select(*marts.MART_COLUMNS).unionByName(markers, allowMissingColumns=True))
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

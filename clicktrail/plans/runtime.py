@@ -43,11 +43,14 @@ def session(app_name: str = "clicktrail", master: str | None = None, **conf: str
             builder = builder.config("spark.ui.enabled", "false")
     for key, value in conf.items():
         builder = builder.config(key, value)
+    running = SparkSession.getActiveSession()
     spark = builder.getOrCreate()
-    deployed = spark.sparkContext.getConf()
-    for key, value in SESSION_DEFAULTS.items():
-        if key not in conf and not deployed.contains(key):
-            spark.conf.set(key, value)
+    if running is None or running.sparkContext is not spark.sparkContext:
+        # A running session keeps what it was started with and what its user has set since.
+        deployed = spark.sparkContext.getConf()
+        for key, value in SESSION_DEFAULTS.items():
+            if key not in conf and not deployed.contains(key):
+                spark.conf.set(key, value)
     return spark
 
 

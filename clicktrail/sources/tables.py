@@ -1,6 +1,6 @@
 """Typed readers of the four input tables.
 
-Each reader checks the files' own schema against the declared one before it
+Each reader checks the schema of every file against the declared one before it
 builds the scan: a missing column, or a column of another type, fails the job
 at once instead of turning into NULLs or silent casts. Money columns accept
 integral types, and fractional types only when every value is whole; a value
@@ -11,7 +11,9 @@ select only the declared columns, so later projections prune the scan further.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ class SchemaMismatch(ValueError):
     """Raised when a file's columns or types differ from the declared schema."""
 
 
+# Files whose schema is read at the same time, each by a small Spark task.
+SCHEMA_READS_AT_ONCE = 32
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 _TIMESTAMPS = (T.TimestampNTZType, T.TimestampType)
@@ -65,12 +70,30 @@ def read_typed(
     """
     paths = [location] if isinstance(location, str) else list(location)
     raw = spark.read.parquet(*paths)
-    actual = {f.name: f.dataType for f in raw.schema.fields}
-    missing = [f.name for f in schema.fields if f.name not in actual]
+    columns = _conforming(raw.schema, schema, table)
+    files = raw.inputFiles()
+    if len(files) > 1:
+        # One scan uses one file's schema and would fill columns that others lack with NULL.
+        with ThreadPoolExecutor(SCHEMA_READS_AT_ONCE) as pool:
+            for own in pool.map(lambda file: spark.read.parquet(unquote(file)).schema, files):
+                _conforming(own, schema, table)
+                _same_types(own, raw.schema, schema, table)
+    return raw.select(columns)
+
+
+def _conforming(actual: T.StructType, schema: T.StructType, table: str) -> list[Column]:
+    """The declared columns, each taken from a file of the ``actual`` schema."""
+    types = {f.name: f.dataType for f in actual.fields}
+    missing = [f.name for f in schema.fields if f.name not in types]
     if missing:
         raise SchemaMismatch(f"{table}: files lack columns {missing}")
-    columns = [_conform(f, actual[f.name], table).alias(f.name) for f in schema.fields]
-    return raw.select(columns)
+    return [_conform(f, types[f.name], table).alias(f.name) for f in schema.fields]
+
+
+def _same_types(own: T.StructType, scanned: T.StructType, schema: T.StructType, table: str) -> None:
+    for name in schema.fieldNames():
+        if own[name].dataType != scanned[name].dataType:
+            raise SchemaMismatch(f"{table}.{name}: files hold both {own[name].dataType} and {scanned[name].dataType}")
 
 
 def scan_sessions(spark: SparkSession, location: str) -> DataFrame:

@@ -133,45 +133,9 @@ TRAFFIC_SCHEMA = T.StructType(
 )
 
 
-def new_keys_writer(path: str, keys: Sequence[str], name: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function saving, per ``keys`` group, how many sub-keys are new.
-
-    The batch holds the sub-keys updated by this micro-batch with the time of
-    the first and of the latest batch that saw them. Every updated row's
-    ``last_seen`` is this batch's time, so a sub-key is new exactly when its
-    ``first_seen`` equals it. The count of new sub-keys per group is saved
-    under ``batch_id=<n>``; a replayed batch has the same time and overwrites
-    its own partition.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.filter(F.col("first_seen") == F.col("last_seen"))
-        (
-            fresh.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias(name))
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
-    return write
-
-
-def read_totals(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """The sum over all batches of every value in a changelog of increments per key."""
-    values = [f.name for f in schema.fields if f.name not in keys]
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        log = spark.read.schema(full).parquet(path)
-    except Exception as missing:
-        if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing):
-            return spark.createDataFrame([], schema)
-        raise
-    return log.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values]).select(
-        *[f.name for f in schema.fields]
-    )
+VISITOR_SCHEMA = T.StructType(
+    [*(TRAFFIC_SCHEMA[k] for k in TRAFFIC_KEYS), T.StructField("visitor_id", T.StringType()), TRAFFIC_SCHEMA["visits"]]
+)
 
 
 def daily_traffic_stream(
@@ -179,55 +143,19 @@ def daily_traffic_stream(
 ) -> DataFrame:
     """Keep visits and distinct visitors per day, source and medium current as visit files arrive.
 
-    Visits are additive and kept as one count per group. Distinct visitors are
-    exact: a second stream keeps one state row per (day, source, medium,
-    visitor) holding the first and latest batch time that saw it, and each
-    batch saves how many of them are new per group. This is an aggregation,
-    so every map task merges its copies of a busy visitor before the shuffle;
-    ``dropDuplicates`` would send every raw row of that visitor to one task.
-    Both streams read the same files and have their own checkpoints; the
-    result joins their current counts.
-
-    The batch time is the trigger time (in milliseconds) that Structured
-    Streaming records in the offset log and reuses when a batch is replayed. A
-    batch starts only after the previous one has run its job and written its
-    commit, which takes far longer than a millisecond, so batch times differ.
+    One stream keeps one count of visits per (day, source, medium, visitor), merged map-side, so a
+    busy visitor never meets in one task row by row. Both numbers of the result come from these
+    counts: a file is in both or in neither. Visits without a visitor_id keep their group present
+    and count as none.
     """
-    visits = _stream(spark, source, schemas.SESSIONS, max_files_per_trigger).withColumn(
-        "date", day(F.col("visit_date"))
-    )
-    counts = visits.groupBy(*TRAFFIC_KEYS).agg(F.count("visitor_id").alias("visits"))
-    _run(counts, f"{target}/visits/changelog", f"{target}/visits/checkpoint")
-
-    seen = (
-        _stream(spark, source, schemas.SESSIONS, max_files_per_trigger)
-        .withColumn("date", day(F.col("visit_date")))
-        .filter(F.col("visitor_id").isNotNull())
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*TRAFFIC_KEYS, "visitor_id")
-        .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
-    )
-    query = (
-        seen.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{target}/visitors/checkpoint")
-        .foreachBatch(new_keys_writer(f"{target}/visitors/changelog", TRAFFIC_KEYS, "visitors"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-    visit_schema = T.StructType([TRAFFIC_SCHEMA[k] for k in TRAFFIC_KEYS] + [TRAFFIC_SCHEMA["visits"]])
-    visitor_schema = T.StructType([TRAFFIC_SCHEMA[k] for k in TRAFFIC_KEYS] + [TRAFFIC_SCHEMA["visitors"]])
-    v = read_latest(spark, f"{target}/visits/changelog", visit_schema, TRAFFIC_KEYS)
-    u = read_totals(spark, f"{target}/visitors/changelog", visitor_schema, TRAFFIC_KEYS).select(
-        *[F.col(k).alias(f"u_{k}") for k in TRAFFIC_KEYS], "visitors"
+    visits = _stream(spark, source, schemas.SESSIONS, max_files_per_trigger)
+    counts = visits.groupBy("source", "medium", day(F.col("visit_date")).alias("date"), "visitor_id").agg(
+        F.count("visitor_id").alias("visits")
     )
-    same = None
-    for k in TRAFFIC_KEYS:
-        term = v[k].eqNullSafe(u[f"u_{k}"])
-        same = term if same is None else same & term
-    return v.join(u, same, "left").select(
-        *TRAFFIC_KEYS, "visits", F.coalesce(F.col("visitors"), F.lit(0).cast("long")).alias("visitors")
+    _run(counts, f"{target}/changelog", f"{target}/checkpoint")
+    current = read_latest(spark, f"{target}/changelog", VISITOR_SCHEMA, [*TRAFFIC_KEYS, "visitor_id"])
+    return current.groupBy(*TRAFFIC_KEYS).agg(
+        F.sum("visits").alias("visits"), F.count("visitor_id").alias("visitors")
     )
 
 

@@ -31,7 +31,7 @@ LEADS = [
     ("L2", "b", 500, ts(2, 9), "Успешная продажа", 142),  # between two clicks
     ("L3", "d", 0, ts(2, 13), "Успешно реализовано", 143),  # same instant as the click
     ("L4", "f", 300, ts(2, 0, 1), "lost", 143),  # next calendar day, money without a win
-    ("L5", "f", 700, ts(5, 0), "Успешная продажа", 142),  # later lead of the same visitor
+    ("L5", "f", 700, ts(2, 0), "Успешная продажа", 142),  # earlier lead of the same visitor
     ("L6", "z", None, ts(1, 8), None, 143),  # visitor never seen
 ]
 

@@ -20,12 +20,12 @@ SESSIONS = [
     ("v5", datetime(2023, 6, 2, 13), "vk", "cpc", "c1", "adA"),
 ]
 
-# Invented leads: v2's lead predates the click; v5 has two later leads, the earliest is credited.
+# Invented leads: v2's lead predates the click; v5 has two later leads, the latest is credited.
 LEADS = [
     ("L1", "v1", 500, datetime(2023, 6, 3, 9), "won", 142),
     ("L2", "v2", 300, datetime(2023, 6, 1, 9), "won", 142),
-    ("L3", "v5", 200, datetime(2023, 6, 2, 14), "lost", 143),
-    ("L4", "v5", 900, datetime(2023, 6, 5, 9), "won", 142),
+    ("L3", "v5", 200, datetime(2023, 6, 5, 9), "lost", 143),
+    ("L4", "v5", 900, datetime(2023, 6, 2, 14), "won", 142),
 ]
 
 JUNE_1, JUNE_2 = date(2023, 6, 1), date(2023, 6, 2)

@@ -164,9 +164,8 @@ def test_funnel_and_lead_totals(tables):
     assert rows(lead_reports.average_order_value(facts)) == [(625.0,)]
     assert rows(lead_reports.revenue_by_day(facts)) == [
         ("2023-06-01", None),
-        ("2023-06-02", 800),
+        ("2023-06-02", 1500),
         ("2023-06-04", 1000),
-        ("2023-06-05", 700),
     ]
 
 

@@ -71,13 +71,12 @@ def test_refresh_matches_rebuild(spark, inputs, tmp_path):
     assert date(2023, 6, 4) in after and before <= after | {date(2023, 6, 2)}
 
     # The store has taken in exactly the files now present.
-    version, seen = store._committed()
-    assert version == 2
-    assert {t: set(f) for t, f in store._current_files(tables).items()} == seen
+    assert store._version() == 2
+    assert bag(store._files().select("table", "file")) == bag(store._current_files(tables).select("table", "file"))
 
     # A second run with nothing new changes nothing and records no version.
     assert bag(store.refresh(tables)) == bag(full_mart(tables))
-    assert store._committed()[0] == 2
+    assert store._version() == 2
 
 
 def test_refresh_interrupted_before_commit_gives_the_same_mart(spark, inputs, tmp_path, monkeypatch):
@@ -108,3 +107,29 @@ def test_emptied_day_is_cleared(spark, tmp_path):
     moved = [("a", datetime(2023, 6, 5, 10), "vk", "cpc", "c1", "x")]
     append(spark, folder, {"sessions": moved}, "append")
     assert [r["visit_date"] for r in store.refresh(tables).collect()] == [date(2023, 6, 5)]
+
+
+def test_days_of_a_stopped_run_are_mended_by_the_next(spark, inputs, tmp_path, monkeypatch):
+    tables = Tables(spark, str(inputs), "{name}")
+    store = refresh.MartStore(spark, str(tmp_path / "store"))
+    store.build(tables)
+    append(spark, inputs, {"sessions": [("a", datetime(2023, 6, 5, 9), "vk", "cpc", "c1", "x")]}, "append")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(refresh.MartStore, "_commit", lambda *a, **b: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.refresh(tables)
+    append(spark, inputs, {"sessions": [("a", datetime(2023, 6, 9, 9), "vk", "cpc", "c1", "x")]}, "append")
+    assert bag(store.refresh(tables)) == bag(full_mart(tables))
+
+
+def test_a_replaced_file_and_a_path_with_spaces(spark, inputs, tmp_path):
+    folder = tmp_path / "in puts ü"
+    folder.mkdir()
+    for name in refresh.INPUTS:
+        spark.read.parquet(f"{inputs}/{name}").toPandas().to_parquet(folder / f"{name}.parquet", coerce_timestamps="us")
+    tables = Tables(spark, str(folder))
+    store = refresh.MartStore(spark, str(tmp_path / "store"))
+    store.build(tables)
+    longer = edge_data.frames(spark, sessions=edge_data.SESSIONS + LATE_SESSIONS)[0]
+    longer.toPandas().to_parquet(folder / "sessions.parquet", coerce_timestamps="us")
+    assert bag(store.refresh(tables)) == bag(full_mart(tables))

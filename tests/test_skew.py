@@ -48,12 +48,11 @@ def test_same_rows_as_a_plain_join(sides, how, per_task):
     assert bag(spread) == bag(plain)
 
 
-def test_heaviest_keys_are_bounded_and_sized(sides):
+def test_every_heavy_key_is_split_by_its_size(sides):
     big, _ = sides
     counts = {r["key"]: r["count"] for r in big.groupBy("key").count().collect()}
-    rows = heaviest_keys(big, "key", per_task=10, k=3).collect()
-    assert len(rows) == 3
-    assert rows[0]["heavy_key"] == "hot"
+    rows = heaviest_keys(big, "key", per_task=10).collect()
+    assert {r["heavy_key"] for r in rows} == {key for key, count in counts.items() if count > 10}
     for r in rows:
         assert counts[r["heavy_key"]] > 10
         assert r["heavy_buckets"] == -(-counts[r["heavy_key"]] // 10)

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktrail.operators import attribution as attr
@@ -12,7 +13,8 @@ from clicktrail.operators import traffic
 from clicktrail.operators.skew import ROWS_PER_TASK_SETTING
 from clicktrail.plans import jobs, reports
 from clicktrail.sources import schemas, sinks
-from clicktrail.sources.tables import SchemaMismatch, Tables, read_typed
+from clicktrail.sources.sinks import export_csv, read_csv_report
+from clicktrail.sources.tables import SchemaMismatch, Tables, read_typed, scan_sessions
 from tests import edge_data
 
 
@@ -151,7 +153,45 @@ def _final_session_scans(df):
 def test_sessions_are_scanned_once_per_attribution(spark, small_location, name):
     final, scans = _final_session_scans(getattr(reports, name)(spark, small_location))
     assert len(scans) == 1
-    assert "ReusedExchange" in final
+
+
+def test_attribution_shuffles_each_side_once(spark, small_location):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        final, _ = _final_session_scans(reports.attribute_visitors(spark, small_location))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert final.count("Exchange hashpartitioning") == 2
+
+
+def test_a_file_without_a_column_or_with_another_type_fails(spark, tmp_path):
+    whole = edge_data.frames(spark)[0].coalesce(1)
+    odd = {"missing": whole.drop("medium"), "type": whole.withColumn("medium", F.lit(1))}
+    for name, other in odd.items():
+        for first, second in ((whole, other), (other, whole)):
+            path = str(tmp_path / f"{name}-{first is whole}")
+            first.write.parquet(path)
+            second.write.mode("append").parquet(path)
+            with pytest.raises(SchemaMismatch):
+                scan_sessions(spark, path)
+
+
+def test_csv_keeps_line_breaks_quotes_and_empty_texts(spark, tmp_path):
+    # Invented texts that a careless CSV would break.
+    texts = ["two\nlines", 'a "quoted" word', "", None, "back\\slash", "a,b", " padded "]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
+    path = export_csv(df, str(tmp_path / "csv"))
+    assert {r["id"]: r["text"] for r in read_csv_report(spark, path, df.schema).collect()} == dict(enumerate(texts))
+
+
+def test_dashboard_reports_equal_their_own_queries(spark, small_location, tmp_path):
+    rows = jobs.dashboard_reports_from_saved_mart(spark, small_location, str(tmp_path / "dashboard"))
+    assert rows.columns == list(jobs.DASHBOARD_COLUMNS)
+    for name in ("attributed_totals", "cpu_by_medium", "roi_by_campaign", "weekly_visitors_by_source"):
+        own = getattr(reports, name)(spark, small_location)
+        saved = rows.filter(F.col("report") == name).select(*own.columns)
+        assert sorted(map(repr, saved.collect())) == sorted(map(repr, own.collect()))
 
 
 def test_converters_add_only_a_narrow_count_of_heavy_visitors(spark, small_location):
