@@ -10,9 +10,10 @@ from documents that happen to share a phrase; several orders do. The job:
    order. Documents with equal sets become one node, whatever their number.
 3. Joins nodes on the tokens of the first order. A pair must share as many as its sizes demand, then
    a token under each further order, and is then verified on the words themselves.
-4. Avoids all pairs in large groups of near copies: every node is first verified against one pivot
-   of its tokens, linked nodes are contracted to components, and only pairs that would join two
-   components are tried after that. No link between components is lost.
+4. Avoids all pairs in large groups of near copies: every node is first verified against the pivots
+   of its tokens and linked nodes are contracted to components. Two nodes of one pivot can then only
+   add a link if they differ from it in a common shingle, so they are joined on their differences;
+   nodes of different pivots are joined on their tokens. No link between components is lost.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case.
 
@@ -40,7 +41,6 @@ FREQUENT_DOCUMENTS = 32
 MOST_FREQUENT_TOKENS = 1 << 20
 # Odd factors that reorder 64-bit tokens; the plain value is the first order.
 FURTHER_ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-PIVOT_ROUNDS = 2
 
 
 def shingle_set(text: str | None, words_each: int) -> np.ndarray:
@@ -136,29 +136,37 @@ def describe_sets(docs: DataFrame, key: str, text: str, words_each: int, percent
     return saved(source.mapInArrow(describe, schema).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
 
 
-def verify(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose shingles, compared as words, reach ``percent``."""
+def compare_texts(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """``pairs`` (a, b, ...) with ``linked``, judged on the words themselves, and ``apart``.
 
-    def words_in(text: str) -> frozenset:
+    ``apart`` holds the hashes of the shingles that only one of the two has.
+    """
+
+    columns = pairs.columns
+
+    def shingles(text: str) -> frozenset:
         words = text.encode().lower().split()
         return frozenset(zip(*(words[i:] for i in range(words_each)), strict=False)) or frozenset([tuple(words)])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, left = None, frozenset()
         for batch in batches:
-            linked = []
-            for a, one, other in zip(batch.column(0).to_pylist(), batch.column(2), batch.column(3), strict=True):
+            linked, apart = [], []
+            for a, one, other in zip(batch.column(0).to_pylist(), *batch.columns[-2:], strict=True):
                 if a != last:
-                    last, left = a, words_in(one.as_py())
-                right = words_in(other.as_py())
-                both = len(left & right)
-                linked.append(100 * both >= percent * (len(left) + len(right) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                    last, left = a, shingles(one.as_py())
+                differ = left ^ (right := shingles(other.as_py()))
+                size = len(left) + len(right)
+                linked.append(100 * (size - len(differ)) >= percent * (size + len(differ)))
+                apart.append(np.array([xxhash.xxh3_64_intdigest(b" ".join(s)) for s in differ], np.uint64).view(np.int64))
+            found = [pa.array(linked, pa.bool_()), pa.array(apart, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *found], [*columns, "linked", "apart"])
 
     left = texts.select(F.col("row").alias("a"), F.col("text").alias("one"))
     right = texts.select(F.col("row").alias("b"), F.col("text").alias("other"))
-    both = pairs.join(right, "b").join(left, "a").select("a", "b", "one", "other")
-    return saved(both.mapInArrow(compare, "a long, b long"), "links")
+    both = pairs.join(right, "b").join(left, "a").select(*columns, "one", "other")
+    kinds = ", ".join(f"{name} {kind}" for name, kind in pairs.dtypes)
+    return saved(both.mapInArrow(compare, f"{kinds}, linked boolean, apart array<long>"), "compared-texts")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -187,57 +195,85 @@ def similar_links(docs: DataFrame, sets: DataFrame, key: str, text: str, words_e
     """Components of the nodes of ``sets`` that have links: ``node`` and ``component``."""
     nodes = sets.filter("n > 0").groupBy("digest").agg(F.min("row").alias("row")).select("row")
     distinct = sets.join(nodes, "row").select("row", "n", "front")
-    tokens = distinct.select("row", "n", F.explode("front").alias("token"))
+    tokens = distinct.select("row", "n", F.size("front").alias("length"), F.explode("front").alias("token"))
     shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1").select("token")
     # A set can only link to one that shares as many first tokens as the smaller of the two demands.
     least = F.floor(F.ceil(F.col("n") * percent / 100) / 20) + 1
-    holding = tokens.join(shared, "token").groupBy("row", "n").agg(F.collect_list("token").alias("front"))
+    holding = tokens.join(shared, "token").groupBy("row", "n", "length").agg(F.collect_list("token").alias("front"))
+    holding = holding.withColumn("typical", F.size("front") / F.col("length"))
     holding = saved(holding.filter(F.size("front") >= least), "shared-tokens")
     wanted = sets.join(holding.select("row"), "row", "left_semi").select("row", "doc", "content", "others")
     own = docs.select(docs[key].alias("_doc"), F.xxhash64(docs[text]).alias("_content"), docs[text].alias("text"))
     same = F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("content") == F.col("_content"))
     texts = own.join(wanted, same).dropDuplicates(["row"]).select("row", "text", "others")
     texts = saved(texts, "candidate-texts")
-    tokens = holding.select("row", "n", F.explode("front").alias("token"))
+    tokens = holding.select("row", "n", "typical", F.explode("front").alias("token"))
 
     def candidates(pairs: DataFrame) -> DataFrame:
-        """Pairs (a, b, na, nb), one row per shared token, that pass the filters of every order."""
+        """Pairs (a, b, na, nb, ...), given once per shared token, that pass the filters of every order."""
         small, large = F.least("na", "nb"), F.greatest("na", "nb")
-        enough = pairs.filter(100 * small >= percent * large).groupBy("a", "b", "na", "nb").agg(F.count(F.lit(1)).alias("n"))
-        enough = enough.filter(F.col("n") >= F.floor(small / 20) + 1).select("a", "b")
+        enough = pairs.filter(100 * small >= percent * large).groupBy(*pairs.columns).agg(F.count(F.lit(1)).alias("common"))
+        enough = enough.filter(F.col("common") >= F.floor(small / 20) + 1).drop("common")
         orders = texts.select("row", "others")
         for end in ("a", "b"):
             enough = enough.join(orders.select(F.col("row").alias(end), F.col("others").alias(f"orders_{end}")), end)
-        overlaps = [F.arrays_overlap(F.col("orders_a")[i], F.col("orders_b")[i]) for i in range(len(FURTHER_ORDERS))]
-        for overlap in overlaps:
-            enough = enough.filter(overlap)
-        return enough.select("a", "b")
-
-    links, member = None, None
-    for turn in range(PIVOT_ROUNDS):
-        chosen = F.min_by(F.struct("row", "n"), F.xxhash64("row", F.lit(turn))).alias("pivot")
-        pivots = tokens.groupBy("token").agg(chosen)
-        stars = tokens.join(pivots, "token").filter("row != pivot.row").select(
-            F.least("row", "pivot.row").alias("a"),
-            F.greatest("row", "pivot.row").alias("b"),
-            F.when(F.col("row") < F.col("pivot.row"), F.col("n")).otherwise(F.col("pivot.n")).alias("na"),
-            F.when(F.col("row") < F.col("pivot.row"), F.col("pivot.n")).otherwise(F.col("n")).alias("nb"),
-        )
-        found = verify(candidates(stars), texts, words_each, percent)
-        links = found if links is None else links.union(found)
+        for i in range(len(FURTHER_ORDERS)):
+            enough = enough.filter(F.arrays_overlap(F.col("orders_a")[i], F.col("orders_b")[i]))
+        return enough.select(*pairs.columns)
+
+    # The pivot of a token is the set with the fewest tokens of its own: of near copies, the original.
+    typical = F.struct("typical", F.xxhash64("row"))
+    pivots = saved(tokens.groupBy("token").agg(F.max_by(F.struct("row", "n", "typical"), typical).alias("pivot")), "pivots")
+    stars = tokens.join(pivots, "token").filter("row != pivot.row").select(
+        F.col("pivot.row").alias("a"),
+        F.col("row").alias("b"),
+        F.col("pivot.n").alias("na"),
+        F.col("n").alias("nb"),
+        F.col("pivot.typical").alias("typical"),
+    )
+    compared = compare_texts(candidates(stars), texts, words_each, percent)
+    links = compared.filter("linked").select("a", "b")
     member = components(links)
 
-    # Only tokens that still lie in several components can bring further links.
-    placed = tokens.join(member, tokens["row"] == member["node"], "left").select(
-        "token", "row", "n", F.coalesce("component", "row").alias("component")
+    # Every node keeps one pivot that it was compared to, and what sets it apart from it.
+    order = F.struct("typical", F.xxhash64("a"))
+    nearest = compared.groupBy(F.col("b").alias("row")).agg(F.max_by(F.struct("a", "apart"), order).alias("near"))
+    placed = holding.select("row", "n", "front").join(nearest, "row", "left").join(member, F.col("row") == F.col("node"), "left")
+    placed = saved(
+        placed.select(
+            "row",
+            "n",
+            "front",
+            F.coalesce("component", "row").alias("component"),
+            F.coalesce("near.a", "row").alias("pivot"),
+            F.coalesce("near.apart", F.array().cast("array<long>")).alias("apart"),
+        ),
+        "placed-nodes",
     )
-    open_tokens = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_tokens = open_tokens.filter("low != high").select("token")
-    rest = saved(placed.join(open_tokens, "token"), "open-tokens")
-    a = rest.select("token", F.col("row").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-    b = rest.select("token", F.col("row").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-    crossing = a.join(b, "token").filter("a < b and ca != cb")
-    more = verify(candidates(crossing), texts, words_each, percent)
+
+    def ends(rows: DataFrame, end: str, *on: str) -> DataFrame:
+        renamed = [F.col(c).alias(n + end) for c, n in (("row", ""), ("n", "n"), ("component", "c"), ("pivot", "p"))]
+        return rows.select(*on, *renamed)
+
+    # Same pivot, no common difference from it: then the pivot lies between the two sets and is at least
+    # as similar to each, so linked sets are in its component already. Common differences tell the rest.
+    differing = placed.select("row", "n", "component", "pivot", F.size("apart").alias("own"), F.explode("apart").alias("token"))
+    left, right = (ends(differing, e, "token", F.col("pivot").alias("same"), F.col("own").alias(f"own_{e}")) for e in "ab")
+    met = left.join(right, ["same", "token"]).filter("a < b and ca != cb").groupBy("a", "b", "na", "nb", "own_a", "own_b")
+    apart = F.col("own_a") + F.col("own_b") - 2 * F.col("common")
+    beside = met.agg(F.count(F.lit(1)).alias("common")).filter(
+        100 * (F.col("na") + F.col("nb") - apart) >= percent * (F.col("na") + F.col("nb") + apart)
+    )
+
+    # Different pivots: rows that do not follow their token's pivot meet all others of the token.
+    held = placed.select("row", "n", "component", "pivot", F.explode("front").alias("token"))
+    several = held.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    main = pivots.join(several, "token", "left_semi").select("token", F.col("pivot.row").alias("main"))
+    held = saved(held.join(main, "token"), "open-tokens")
+    crossing = ends(held.filter("pivot != main"), "a", "token").join(ends(held, "b", "token", "main"), "token")
+    crossing = crossing.filter("pa != pb and ca != cb and (pb = main or a < b)").select("a", "b", "na", "nb")
+    across = compare_texts(candidates(crossing), texts, words_each, percent).filter("linked")
+    more = saved(beside.select("a", "b").union(across.select("a", "b")), "further-links")
     return member if more.isEmpty() else components(links.union(more))
 
 
