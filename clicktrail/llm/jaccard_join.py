@@ -11,9 +11,9 @@ from documents that happen to share a phrase; several orders do. The job:
 3. Joins nodes on the tokens of the first order. A pair must share as many as its sizes demand, then
    a token under each further order, and is then verified on the words themselves.
 4. Avoids all pairs in large groups of near copies: every node is first verified against the pivots
-   of its tokens and linked nodes are contracted to components. Two nodes of one pivot can then only
-   add a link if they differ from it in a common shingle, so they are joined on their differences;
-   nodes of different pivots are joined on their tokens. No link between components is lost.
+   of its tokens and linked nodes are contracted to components. Nodes of one pivot are then joined on
+   their rarest differences from what most of them have in common; nodes of different pivots are
+   joined on their tokens. No link between components is lost.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case.
 
@@ -191,6 +191,62 @@ def components(links: DataFrame) -> DataFrame:
     return member
 
 
+def links_beside_pivots(placed: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between sets of one pivot that are in different components so far.
+
+    ``placed`` has ``row``, ``n``, ``component``, ``pivot`` and ``apart``, the tokens in which a set
+    differs from its pivot. Differences that most sets of a pivot share are the pivot's own, so all
+    are first restated against a centre: the pivot with those tokens changed. Two linked sets without a
+    common difference from the centre are both linked to the set nearest to it, which every other one
+    is compared to. All other links share one of their rarest differences.
+    """
+    same, differ = 100 - percent, 100 + percent  # linked: differ * tokens apart <= same * both sizes
+    members = placed.groupBy("pivot").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    grouped = placed.select("row", "n", "component", "pivot", "apart").join(members, "pivot")
+    tokens = grouped.select("pivot", "members", F.explode("apart").alias("token"))
+    counts = tokens.groupBy("pivot", "members", "token").agg(F.count(F.lit(1)).alias("holders"))
+    counts = saved(counts.filter("holders > 1"), "difference-counts")
+    usual = counts.filter("2 * holders > members").groupBy("pivot").agg(F.collect_list("token").alias("usual"))
+    usual_or_none = F.coalesce("usual", F.array().cast("array<long>"))
+    restated = F.concat(F.array_except("apart", usual_or_none), F.array_except(usual_or_none, "apart"))
+    own = grouped.join(usual, "pivot", "left").select("row", "n", "component", "pivot", restated.alias("apart"))
+    own = saved(own, "centred-nodes")
+
+    distance = F.struct(differ * F.size("apart") - same * F.col("n"), "row")
+    centres = own.groupBy("pivot").agg(F.min_by(F.struct("row", "n", "component", "apart"), distance).alias("centre"))
+    from_centre = F.size(F.array_except("apart", "centre.apart")) + F.size(F.array_except("centre.apart", "apart"))
+    linked = differ * from_centre <= same * (F.col("n") + F.col("centre.n"))
+    compared = own.join(centres, "pivot").withColumns({"linked": linked, "other": F.col("component") != F.col("centre.component")})
+    compared = saved(compared.select("row", "linked", "other", F.col("centre.row").alias("centre")), "centre-links")
+
+    # Rarest differences first: the first common one of a linked pair has few others before it.
+    rare = counts.select("pivot", "token", F.least("holders", F.col("members") - F.col("holders")).alias("holders"))
+    ranked = own.select("row", "pivot", F.explode("apart").alias("token")).join(rare, ["pivot", "token"], "left")
+    ranked = ranked.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("holders", F.lit(1)), "token"))).alias("ranked"))
+    few = F.floor(F.col("n") * same / percent).cast("int") + 1
+    near = compared.select("row", (F.col("linked") | ~F.col("other")).alias("near"))
+    first = own.join(near, "row").join(ranked, "row").select(
+        "row", "n", "component", "pivot", "near", F.size("apart").alias("own"), F.posexplode(F.slice("ranked.token", 1, few)).alias("at", "token")
+    )
+    a, b = first.alias("a"), first.alias("b")
+    before = F.col("a.at") + F.col("b.at")
+    after = F.abs(F.col("a.own") - F.col("a.at") - F.col("b.own") + F.col("b.at"))
+    met = (
+        (F.col("a.pivot") == F.col("b.pivot"))
+        & (F.col("a.token") == F.col("b.token"))
+        & (F.col("a.row") < F.col("b.row"))
+        & (F.col("a.component") != F.col("b.component"))
+        & ~(F.col("a.near") & F.col("b.near"))
+        & (differ * (before + after) <= same * (F.col("a.n") + F.col("b.n")))
+    )
+    pairs = a.join(b, met).select(F.col("a.row").alias("a"), F.col("b.row").alias("b")).distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(own.select(F.col("row").alias(end), F.col("n").alias(f"n{end}"), F.col("apart").alias(f"apart_{end}")), end)
+    apart = F.size("apart_a") + F.size("apart_b") - 2 * F.size(F.array_intersect("apart_a", "apart_b"))
+    found = pairs.filter(differ * apart <= same * (F.col("na") + F.col("nb"))).select("a", "b")
+    return found.union(compared.filter("linked and other").select("centre", "row"))
+
+
 def similar_links(docs: DataFrame, sets: DataFrame, key: str, text: str, words_each: int, percent: int) -> DataFrame:
     """Components of the nodes of ``sets`` that have links: ``node`` and ``component``."""
     nodes = sets.filter("n > 0").groupBy("digest").agg(F.min("row").alias("row")).select("row")
@@ -255,15 +311,7 @@ def similar_links(docs: DataFrame, sets: DataFrame, key: str, text: str, words_e
         renamed = [F.col(c).alias(n + end) for c, n in (("row", ""), ("n", "n"), ("component", "c"), ("pivot", "p"))]
         return rows.select(*on, *renamed)
 
-    # Same pivot, no common difference from it: then the pivot lies between the two sets and is at least
-    # as similar to each, so linked sets are in its component already. Common differences tell the rest.
-    differing = placed.select("row", "n", "component", "pivot", F.size("apart").alias("own"), F.explode("apart").alias("token"))
-    left, right = (ends(differing, e, "token", F.col("pivot").alias("same"), F.col("own").alias(f"own_{e}")) for e in "ab")
-    met = left.join(right, ["same", "token"]).filter("a < b and ca != cb").groupBy("a", "b", "na", "nb", "own_a", "own_b")
-    apart = F.col("own_a") + F.col("own_b") - 2 * F.col("common")
-    beside = met.agg(F.count(F.lit(1)).alias("common")).filter(
-        100 * (F.col("na") + F.col("nb") - apart) >= percent * (F.col("na") + F.col("nb") + apart)
-    )
+    beside = links_beside_pivots(placed, percent)
 
     # Different pivots: rows that do not follow their token's pivot meet all others of the token.
     held = placed.select("row", "n", "component", "pivot", F.explode("front").alias("token"))
@@ -273,7 +321,7 @@ def similar_links(docs: DataFrame, sets: DataFrame, key: str, text: str, words_e
     crossing = ends(held.filter("pivot != main"), "a", "token").join(ends(held, "b", "token", "main"), "token")
     crossing = crossing.filter("pa != pb and ca != cb and (pb = main or a < b)").select("a", "b", "na", "nb")
     across = compare_texts(candidates(crossing), texts, words_each, percent).filter("linked")
-    more = saved(beside.select("a", "b").union(across.select("a", "b")), "further-links")
+    more = saved(beside.union(across.select("a", "b")), "further-links")
     return member if more.isEmpty() else components(links.union(more))
 
 
