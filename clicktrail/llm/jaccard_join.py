@@ -287,7 +287,11 @@ def similar_links(docs: DataFrame, sets: DataFrame, key: str, text: str, words_e
         F.col("n").alias("nb"),
         F.col("pivot.typical").alias("typical"),
     )
-    compared = compare_texts(candidates(stars), texts, words_each, percent)
+    # A set is also compared to the pivot it shares most tokens with, linked or not, to join its group.
+    shared_most = F.struct("common", "typical", F.xxhash64("a"))
+    closest = stars.groupBy(*stars.columns).agg(F.count(F.lit(1)).alias("common")).groupBy("b")
+    closest = closest.agg(F.max_by(F.struct("a", "b", "na", "nb", "typical"), shared_most).alias("star")).select("star.*")
+    compared = compare_texts(candidates(stars).union(closest).distinct(), texts, words_each, percent)
     links = compared.filter("linked").select("a", "b")
     member = components(links)
 
@@ -313,10 +317,15 @@ def similar_links(docs: DataFrame, sets: DataFrame, key: str, text: str, words_e
 
     beside = links_beside_pivots(placed, percent)
 
-    # Different pivots: rows that do not follow their token's pivot meet all others of the token.
+    # Different pivots: rows that do not follow the main pivot among a token's holders meet all others of it.
     held = placed.select("row", "n", "component", "pivot", F.explode("front").alias("token"))
-    several = held.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    main = pivots.join(several, "token", "left_semi").select("token", F.col("pivot.row").alias("main"))
+    followers = held.groupBy("token", "pivot").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    main = followers.groupBy("token").agg(
+        F.max_by("pivot", F.struct("rows", "pivot")).alias("main"), F.min("low").alias("low"), F.max("high").alias("high")
+    )
+    main = main.filter("low != high").select("token", "main")
     held = saved(held.join(main, "token"), "open-tokens")
     crossing = ends(held.filter("pivot != main"), "a", "token").join(ends(held, "b", "token", "main"), "token")
     crossing = crossing.filter("pa != pb and ca != cb and (pb = main or a < b)").select("a", "b", "na", "nb")
