@@ -328,7 +328,9 @@ def similar_links(docs: DataFrame, sets: DataFrame, key: str, text: str, words_e
     main = main.filter("low != high").select("token", "main")
     held = saved(held.join(main, "token"), "open-tokens")
     crossing = ends(held.filter("pivot != main"), "a", "token").join(ends(held, "b", "token", "main"), "token")
-    crossing = crossing.filter("pa != pb and ca != cb and (pb = main or a < b)").select("a", "b", "na", "nb")
+    crossing = crossing.filter("pa != pb and ca != cb and (pb = main or a < b)")
+    # The main pivot differs by token; one direction per pair keeps its common tokens in one count.
+    crossing = crossing.selectExpr("least(a, b) a", "greatest(a, b) b", "if(a < b, na, nb) na", "if(a < b, nb, na) nb")
     across = compare_texts(candidates(crossing), texts, words_each, percent).filter("linked")
     more = saved(beside.union(across.select("a", "b")), "further-links")
     return member if more.isEmpty() else components(links.union(more))
