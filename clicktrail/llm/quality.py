@@ -3,6 +3,8 @@
 A line fails when it reads as navigation (several separators, or a short menu word), as
 boilerplate (cookie, script, licence and rights notices), as decoration (one symbol in six
 characters or more), or when it is long enough to be a sentence but closes without punctuation.
+Sentences may be wrapped over lines, so closing punctuation and boilerplate are judged on the passage
+that wrapped lines form: it is boilerplate when notices make up much of it, not when it mentions one.
 A document is rejected when it is too short, when most of its words lie in repeated three-word
 windows, or when the failing lines held more than ``MOST_LOST`` of its characters.
 
@@ -25,10 +27,15 @@ MOST_REPEATED_PERCENT = 50
 MOST_LOST = 0.5
 # A line of so many characters is a sentence and must close with punctuation.
 SENTENCE_CHARS = 60
+# Text is wrapped at lines of at least so many characters; shorter ones are headings, menus or verse.
+WRAPPED_CHARS = 45
+# A passage is boilerplate when it has a notice in every so many characters.
+NOTICE_CHARS = 120
 WINDOW_WORDS = 3
 
 SYMBOLS = r"[#*$%&|<>]"
 CLOSED = r"[.!?…:;,\"'”’»)\]。！？]$"
+SENTENCE_END = r"[.!?…。！？][\"'”’»)\]]*$"
 NAVIGATION = r"(?:[|»›>•·].*){3,}|^(?i:home|menu|search|login|log in|sign in|sign up|next|previous|read more|share|back to top)$"
 BOILERPLATE = (
     r"(?i)\b(?:use cookies|cookie policy|privacy policy|terms of (?:use|service)|enable javascript|"
@@ -62,12 +69,43 @@ def repeated_words(text_words: Column) -> Column:
     return let(text_words, counted)
 
 
-def line_passes(line: Column) -> Column:
-    """Whether a line stays in the cleaned text; a line without words always does."""
+def passages(lines: Column) -> Column:
+    """The lines joined to passages, with line feeds inside: a wrapped line and the next are in one.
+
+    A line is wrapped when it ends within a sentence and the first word of the next line would have made
+    it longer than that line.
+    """
+    bare = F.transform(lines, lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+
+    def joined(trimmed: Column) -> Column:
+        def ended(line: Column, i: Column) -> Column:
+            own, following = F.get(trimmed, i), F.coalesce(F.get(trimmed, i + 1), F.lit(""))
+            room = F.length(own) + 1 + F.length(F.substring_index(following, " ", 1))
+            wrapped = (
+                (F.length(own) >= WRAPPED_CHARS)
+                & (following != "")
+                & (room > F.length(following))
+                & ~F.right(own, F.lit(8)).rlike(SENTENCE_END)
+            )
+            return F.concat(line, F.when(i + 1 == F.size(trimmed), "").when(wrapped, "\n").otherwise("\n\n"))
+
+        return F.split(F.array_join(F.transform(lines, ended), ""), "\n\n")
+
+    return let(bare, joined)
+
+
+def line_passes(line: Column, passage: Column) -> Column:
+    """Whether a line of a passage stays in the cleaned text; a line without words always does."""
     bare = F.btrim(line, F.lit(WHITE_SPACE))
-    open_end = (F.length(bare) >= SENTENCE_CHARS) & ~bare.rlike(CLOSED)
+    open_end = (F.length(bare) >= SENTENCE_CHARS) & ~bare.rlike(CLOSED) & ~F.btrim(passage, F.lit(WHITE_SPACE)).rlike(CLOSED)
     decorated = F.regexp_count(bare, F.lit(SYMBOLS)) * 6 >= F.length(bare)
-    return (bare == "") | ~(open_end | decorated | bare.rlike(NAVIGATION) | bare.rlike(BOILERPLATE))
+    notices = bare.rlike(BOILERPLATE) & (F.regexp_count(passage, F.lit(BOILERPLATE)) * NOTICE_CHARS >= F.length(passage))
+    return (bare == "") | ~(open_end | decorated | bare.rlike(NAVIGATION) | notices)
+
+
+def passing_lines(lines: Column) -> Column:
+    """The lines that stay, in order."""
+    return F.flatten(F.transform(passages(lines), lambda p: F.filter(F.split(p, "\n"), lambda line: line_passes(line, p))))
 
 
 def clean_documents(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -79,7 +117,7 @@ def clean_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     whole = F.coalesce(docs[text], F.lit(""))
     lines = F.split(whole, "\n")
-    read = docs.withColumns({"_words": words_of(whole), "_passing": F.filter(lines, line_passes)})
+    read = docs.withColumns({"_words": words_of(whole), "_passing": passing_lines(lines)})
     spoken = F.filter(lines, lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
     chars = F.length(F.array_join("_words", ""))
     counted = read.withColumns(
