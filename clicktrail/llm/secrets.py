@@ -4,7 +4,8 @@ Three patterns give the base spans: assignments to a secret-like name, cloud acc
 hexadecimal strings. Further candidates are unbroken strings near a sensitive word. Each is measured
 by zstandard primed with a dictionary of common identifiers: the bytes it adds to the compressed text
 around it, per character. Names, paths and repeated values cost little; random strings cost most of
-their length and are reported as ``novel``.
+their length and are reported as ``novel``, wherever they stand in the text. Copies of a string are
+blanked in its surroundings before it is measured, since beside a copy any string compresses well.
 
 Defined results: null and empty texts have no spans; repeated rows are scanned alike; spans are code
 points with an exclusive end, ordered by start and then by kind as listed in ``KINDS``.
@@ -64,12 +65,31 @@ def compressor() -> zstandard.ZstdCompressor:
 
 def novelty(text: str, start: int, end: int) -> float:
     """Bytes that ``text[start:end]`` adds to its compressed surroundings, per character."""
-    around = text[max(0, start - SURROUNDING) : start] + text[end : end + SURROUNDING] + "\n"
+    own, reach = text[start:end], SURROUNDING + end - start
+    # Read far enough to see copies whole that the surroundings cut.
+    before = text[max(0, start - reach) : start].replace(own, " " * len(own))[-SURROUNDING:]
+    after = text[end : end + reach].replace(own, " " * len(own))[:SURROUNDING]
+    around = before + after + "\n"
     compress = compressor().compress
-    added = len(compress((around + text[start:end]).encode())) - len(compress(around.encode()))
+    added = len(compress((around + own).encode())) - len(compress(around.encode()))
     return added / (end - start)
 
 
+def copies(text: str, random: dict[str, float], taken: list[tuple[int, int]]) -> Iterator[tuple[str, int, int, float]]:
+    """Every place of the ``random`` strings outside the ``taken`` spans, longer strings first."""
+    covered = bytearray(len(text)) if random else bytearray()
+    for start, end in taken if random else ():
+        covered[start:end] = b"\1" * (end - start)
+    for own in sorted(random, key=len, reverse=True):
+        start = text.find(own)
+        while start >= 0:
+            end = start + len(own)
+            if 1 not in covered[start:end]:
+                covered[start:end] = b"\1" * len(own)
+                yield "novel", start, end, random[own]
+            start = text.find(own, start + 1)
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     """All spans of a text as (kind, start, end, novelty)."""
     if not text:
@@ -84,13 +104,15 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     found = [(kind, start, end, novelty(text, start, end)) for kind, start, end in spans]
     if sensitive:
+        random: dict[str, float] = {}
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
             near = text[max(0, start - SURROUNDING) : end + SURROUNDING].lower()
             if any(s < end and start < e for _, s, e in spans) or not any(word in near for word in SENSITIVE):
                 continue
-            if (new := novelty(text, start, end)) >= LEAST_NOVELTY:
-                found.append(("novel", start, end, new))
+            if m[0] not in random and (new := novelty(text, start, end)) >= LEAST_NOVELTY:
+                random[m[0]] = new
+        found += copies(text, random, [(start, end) for _, start, end in spans])
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
