@@ -1,19 +1,20 @@
 """Find licence texts and notices by their word bigrams.
 
-Texts are normalised to lower-case words. Every line, every block between empty lines and the whole
-document is compared to a set of templates by the Dice coefficient of their distinct word bigrams,
-2 * common / (own + template's). Two sets whose sizes differ too much cannot reach the threshold, so
-a template is only compared to passages within its size bounds; most passages fit none.
+Texts are normalised to lower-case words, whatever lines and paragraphs they stand in. Windows of each
+template's size, give or take what the threshold allows, are compared to it by the Dice coefficient of
+their distinct word bigrams, 2 * common / (own + template's). A window starts and ends at a bigram of
+the template, and only where enough of them stand close together, so most texts need no comparison.
 
 Everything runs as SQL functions on single rows; nothing is shuffled.
 
 Defined results: null and empty texts match nothing; passages of one word have no bigram and match
-nothing; of templates that match a passage the closest counts, on ties the first by name; a licence
-found in several passages of a document is reported once, with its best score.
+nothing; of licences whose windows overlap the closest counts, on ties the first by name; a licence
+found in several places of a document is reported once, with its best score.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -74,24 +75,51 @@ TEMPLATES = (
 
 
 def template_bigrams(text: str) -> list[str]:
-    """The distinct word bigrams of a template, sorted."""
+    """The word bigrams of a template, in order."""
     words = re.findall(r"[a-z0-9]+", text.lower())
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
+    return [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
 
 
-def bigrams(passage: Column) -> Column:
-    """The distinct word bigrams of a passage."""
-    bare = F.btrim(F.regexp_replace(F.lower(passage), "[^a-z0-9]+", " "))
+def bigrams(text: Column) -> Column:
+    """The word bigrams of a text, in order."""
+    bare = F.btrim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " "))
 
     def pairs(words: Column) -> Column:
-        follow = F.transform(
+        return F.transform(
             F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1))
         )
-        return F.array_distinct(follow)
 
     return let(F.split(bare, " "), pairs)
 
 
+def windows_like(grams: Column, places: Column, name: str, template: list[str], least_dice: float) -> Column:
+    """Windows of ``grams`` that match a template, as (dice, license, start, end).
+
+    ``places`` are those of any template's bigrams. From each start the end is taken where the share of
+    the template's bigrams is highest.
+    """
+    distinct = sorted(set(template))
+    # Dice >= d needs d / (2 - d) of the template's bigrams in a window of at most (2 - d) / d times its size.
+    needed = max(1, math.ceil(len(distinct) * least_dice / (2 - least_dice) - 1e-9))
+    reach = math.floor(len(template) * (2 - least_dice) / least_dice + 1e-9)
+
+    def matching(at: Column) -> Column:
+        def closest_end(start: Column, i: Column) -> Column:
+            ahead = F.filter(F.slice(at, i + 1, reach), lambda end: end - start < reach)
+            share = F.transform(ahead, lambda end, n: F.struct(((n + 1) / (end - start + 1 + len(template))).alias("share"), end.alias("end")))
+            return F.when(F.get(at, i + needed - 1) - start < reach, F.struct(start.alias("start"), F.array_max(share)["end"].alias("end")))
+
+        def scored(window: Column) -> Column:
+            own = F.array_distinct(F.slice(grams, window["start"] + 1, window["end"] - window["start"] + 1))
+            dice = let(own, lambda o: 2.0 * F.size(F.array_intersect(o, F.array(*map(F.lit, distinct)))) / (F.size(o) + len(distinct)))
+            return F.struct(dice.alias("dice"), F.lit(name).alias("license"), window["start"].alias("start"), window["end"].alias("end"))
+
+        windows = F.filter(F.transform(at, closest_end), lambda w: w.isNotNull())
+        return F.filter(F.transform(windows, scored), lambda m: m["dice"] >= least_dice)
+
+    return let(F.filter(places, lambda i: F.get(grams, i).isin(distinct)), matching)
+
+
 def find_licenses(
     docs: DataFrame,
     text: str = "text",
@@ -100,31 +128,24 @@ def find_licenses(
     found: str = "licenses",
 ) -> DataFrame:
     """``docs`` with an array of (license, dice), one entry per licence found, in ``found``."""
-    known = [(name, template_bigrams(body)) for name, body in templates]
-    # Dice >= d needs a size between d / (2 - d) and (2 - d) / d times the template's.
-    widest = (2 - least_dice) / least_dice
-    # A word needs at least two characters with its separator; long words make a passage longer.
-    longest_chars = max(len(body) for _, body in templates) * 3
-
-    def closest(own: Column) -> Column:
-        scores = []
-        for name, grams in known:
-            fits = (F.size(own) * widest >= len(grams)) & (F.size(own) <= len(grams) * widest)
-            common = F.size(F.array_intersect(own, F.array(*map(F.lit, grams))))
-            dice = F.when(fits, 2.0 * common / (F.size(own) + len(grams))).otherwise(0.0)
-            scores.append(F.struct(dice.alias("dice"), F.lit(name).alias("license")))
-        best = F.filter(F.array(*scores), lambda s: s["dice"] >= least_dice)
-        first = F.aggregate(best, F.get(best, F.lit(0)), lambda a, b: F.when(b["dice"] > a["dice"], b).otherwise(a))
-        return F.when(F.size(best) > 0, first)
-
-    whole = F.coalesce(docs[text], F.lit(""))
-    passages = F.array_distinct(F.concat(F.split(whole, "\n"), F.split(whole, r"\n\s*\n"), F.array(whole)))
-    short = F.filter(passages, lambda p: (F.length(p) <= longest_chars) & (F.length(p) > 0))
-    matches = F.filter(F.transform(short, lambda p: let(bigrams(p), closest)), lambda m: m.isNotNull())
-    best_first = F.reverse(F.array_sort(matches))
+    known = [(name, grams) for name, body in templates if (grams := template_bigrams(body))]
+    every = sorted({gram for _, grams in known for gram in grams})
+
+    def matches(grams: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.size(grams)), lambda i: F.get(grams, i).isin(every))
+        return let(places, lambda at: F.flatten(F.array(*(windows_like(grams, at, *k, least_dice) for k in known))))
+
+    def closest(windows: Column) -> Column:
+        def beaten(m: Column, o: Column) -> Column:
+            closer = (o["dice"] > m["dice"]) | ((o["dice"] == m["dice"]) & (o["license"] < m["license"]))
+            return (o["license"] != m["license"]) & (o["start"] <= m["end"]) & (m["start"] <= o["end"]) & closer
+
+        left = F.filter(windows, lambda m: ~F.exists(windows, lambda o: beaten(m, o)))
+        return F.array_distinct(F.transform(left, lambda m: F.struct(m["dice"].alias("dice"), m["license"].alias("license"))))
 
     def once_each(ordered: Column) -> Column:
         names = F.array_distinct(F.transform(ordered, lambda m: m["license"]))
         return F.transform(names, lambda n: F.get(F.filter(ordered, lambda m: m["license"] == n), F.lit(0)))
 
+    best_first = F.reverse(F.array_sort(let(let(bigrams(F.coalesce(docs[text], F.lit(""))), matches), closest)))
     return docs.withColumn(found, let(best_first, once_each))
