@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clicktrail.operators import credit
 from clicktrail.operators import economics as econ
 from clicktrail.operators import marts
 from clicktrail.operators import spend
@@ -97,6 +98,15 @@ def load_ad_spend(spark: SparkSession, location: str, target: str | None = None)
     return spark.read.schema(schemas.ADS).parquet(path)
 
 
+def lead_sources(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Save every lead with the paid click that brought it, for analysis by channel, campaign and ad."""
+    tables = Tables(spark, location)
+    path = _target(spark, target, "tables", "lead_sources")
+    enriched = credit.lead_sources(tables.sessions(), tables.leads())
+    enriched.write.mode("overwrite").parquet(path)
+    return spark.read.schema(enriched.schema).parquet(path)
+
+
 # CSV reports
 
 

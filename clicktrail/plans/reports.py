@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.operators import attribution as attr
+from clicktrail.operators import credit
 from clicktrail.operators import economics as econ
 from clicktrail.operators import leads as lead_reports
 from clicktrail.operators import marts
 from clicktrail.operators import spend as spend_reports
+from clicktrail.operators import tagging
 from clicktrail.operators import traffic
 from clicktrail.sources.tables import Tables
 
@@ -297,3 +299,21 @@ def leads_by_close_date(spark: SparkSession, location: str) -> DataFrame:
 
 def days_to_close(spark: SparkSession, location: str) -> DataFrame:
     return lead_reports.days_to_close(attribute_visitors(spark, location))
+
+
+# Credit per lead
+
+
+def attribution_model_comparison(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return credit.attribution_model_comparison(t.sessions(), t.leads())
+
+
+def campaign_payback(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return credit.campaign_payback(t.sessions(), t.leads(), t.vk_ads(), t.ya_ads())
+
+
+def mistagged_visits(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return tagging.mistagged_visits(t.sessions(), t.vk_ads(), t.ya_ads())

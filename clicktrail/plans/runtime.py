@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. They are runtime SQL settings, applied only where the
 # deployment (spark-submit, spark-defaults.conf) or the caller has not set them.
@@ -73,3 +73,12 @@ def shared_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``output_path(spark, "marts", "channel")``."""
     return "/".join([shared_dir(spark).rstrip("/"), "clicktrail", *parts])
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the shared checkpoint folder, for plans that read it several times.
+
+    Meant for tables much smaller than the inputs they come from, which are then scanned only once.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
