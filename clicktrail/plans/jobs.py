@@ -92,7 +92,7 @@ def load_ad_spend(spark: SparkSession, location: str, target: str | None = None)
 
     A time of day in ``campaign_date`` is cut to the date; fractional spend fails the job.
     """
-    tables = Tables(spark, location)
+    tables = Tables(spark, location, every_file=True)
     path = _target(spark, target, "tables", "ad_spend")
     spend.stack_ads(tables.vk_ads(), tables.ya_ads()).write.mode("overwrite").parquet(path)
     return spark.read.schema(schemas.ADS).parquet(path)

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from clicktrail.functions.expressions import day
 from clicktrail.functions.rules import PAID_MEDIUMS, UTM_KEY
 from clicktrail.sources import schemas
+from clicktrail.sources.tables import marking_absent, reject_absent
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -59,11 +60,13 @@ def read_latest(
     )
 
 
-def _stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+def _stream(spark: SparkSession, source: str, table: str, max_files: int | None) -> DataFrame:
+    """New files of ``source`` as they arrive; one that lacks a declared column fails its batch unwritten."""
+    schema = schemas.BY_TABLE[table]
+    reader = spark.readStream.schema(marking_absent(schema))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+    return reject_absent(reader.parquet(source), schema, table)
 
 
 def _run(updates: DataFrame, changelog: str, checkpoint: str) -> None:
@@ -102,7 +105,7 @@ def last_paid_click_stream(
     visitor_id or a visit_date are ignored. Writes below ``target``
     (``changelog`` and ``checkpoint``) and returns the current table.
     """
-    visits = _stream(spark, source, schemas.SESSIONS, max_files_per_trigger)
+    visits = _stream(spark, source, "sessions", max_files_per_trigger)
     paid_rows = visits.filter(
         F.col("medium").isin(list(paid)) & F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
     )
@@ -148,7 +151,7 @@ def daily_traffic_stream(
     counts: a file is in both or in neither. Visits without a visitor_id keep their group present
     and count as none.
     """
-    visits = _stream(spark, source, schemas.SESSIONS, max_files_per_trigger)
+    visits = _stream(spark, source, "sessions", max_files_per_trigger)
     counts = visits.groupBy("source", "medium", day(F.col("visit_date")).alias("date"), "visitor_id").agg(
         F.count("visitor_id").alias("visits")
     )
@@ -178,8 +181,8 @@ def spend_by_day_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep total spend of both platforms per day and UTM key current as spend files arrive."""
-    vk = _stream(spark, vk_source, schemas.ADS, max_files_per_trigger)
-    ya = _stream(spark, ya_source, schemas.ADS, max_files_per_trigger)
+    vk = _stream(spark, vk_source, "vk_ads", max_files_per_trigger)
+    ya = _stream(spark, ya_source, "ya_ads", max_files_per_trigger)
     columns = ("campaign_date", *UTM_KEY, "daily_spent")
     totals = (
         vk.select(*columns)

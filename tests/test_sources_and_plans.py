@@ -177,6 +177,25 @@ def test_a_file_without_a_column_or_with_another_type_fails(spark, tmp_path):
                 scan_sessions(spark, path)
 
 
+@pytest.mark.parametrize("column", schemas.ADS.fieldNames())
+def test_the_spend_loader_finds_one_file_without_a_column(spark, tmp_path, column):
+    location = edge_data.write_tables(spark, tmp_path / "in")
+    whole = edge_data.frames(spark)[3].coalesce(1)
+    whole.drop(column).write.mode("append").parquet(f"{location}/ya_ads.parquet")
+    with pytest.raises(SchemaMismatch):
+        jobs.load_ad_spend(spark, location, str(tmp_path / "out"))
+
+
+def test_reports_start_without_a_step_per_file(spark, tmp_path):
+    edge_data.frames(spark)[0].repartition(10).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "sessions.parquet"))
+    tracker, group = spark.sparkContext.statusTracker(), "report-plan"
+    spark.sparkContext.setJobGroup(group, "planning of one report")
+    visits = reports.total_visits(spark, str(tmp_path))
+    # One job reads one footer to learn the files' types.
+    assert len(tracker.getJobIdsForGroup(group)) <= 1
+    assert visits.first()[0] == len(edge_data.SESSIONS)
+
+
 def test_csv_keeps_line_breaks_quotes_and_empty_texts(spark, tmp_path):
     # Invented texts that a careless CSV would break.
     texts = ["two\nlines", 'a "quoted" word', "", None, "back\\slash", "a,b", " padded "]

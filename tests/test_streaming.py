@@ -2,6 +2,9 @@
 
 from datetime import datetime
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from clicktrail.operators import attribution as attr
 from clicktrail.operators import spend, traffic
 from clicktrail.sources import schemas
@@ -96,3 +99,15 @@ def test_daily_traffic_stream_counts_a_returning_visitor_once(spark, tmp_path):
     )
     everything = spark.createDataFrame([r for rows in files for r in rows], schemas.SESSIONS)
     assert bag(got) == bag(traffic.traffic_by_day(everything))
+
+
+@pytest.mark.parametrize("column", ["medium", "visit_date", "content"])
+def test_a_file_lacking_a_column_stops_the_stream_before_it_writes(spark, tmp_path, column):
+    source, target = tmp_path / "sessions", str(tmp_path / "out")
+    write_files(spark, source, edge_data.SESSIONS, schemas.SESSIONS, chunks=1)
+    before = bag(jobs.last_paid_click_stream(spark, str(source), target))
+    late = spark.createDataFrame(LATE, schemas.SESSIONS)
+    late.drop(column).coalesce(1).write.mode("append").parquet(str(source))
+    with pytest.raises(StreamingQueryException, match=f"lacks column {column}"):
+        jobs.last_paid_click_stream(spark, str(source), target)
+    assert bag(jobs.read_latest(spark, f"{target}/changelog", jobs.LAST_PAID_CLICK_SCHEMA, ["visitor_id"])) == before
