@@ -2,11 +2,10 @@
 
 Each job reads new Parquet files from an input folder as a stream, keeps its
 aggregation state in the checkpoint (so late rows of any age are still folded
-in: there is no watermark, because no late row may be dropped), and writes
-the keys updated by each micro-batch to a changelog folder partitioned by
-batch id. A replayed batch overwrites its own partition, so a restart from the
-checkpoint neither loses nor double-counts rows. The current result is the
-latest changelog value of every key.
+in: there is no watermark, because no late row may be dropped), and saves the
+keys updated by each micro-batch (:mod:`clicktrail.streaming.results`), so that a
+restart from the checkpoint neither loses nor double-counts rows.
+:func:`compact_stream_results` keeps the saved results quick to read.
 
 Jobs run with ``trigger(availableNow=True)``: they take in every file present
 at start, in as many micro-batches as ``max_files_per_trigger`` allows, and
@@ -15,7 +14,8 @@ stop. Scheduling them again continues from the checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,39 +25,7 @@ from clicktrail.functions.expressions import day
 from clicktrail.functions.rules import PAID_MEDIUMS, UTM_KEY
 from clicktrail.sources import schemas
 from clicktrail.sources.tables import marking_absent, reject_absent
-
-
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function saving each batch's updated rows under ``batch_id=<n>``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
-    return write
-
-
-def read_latest(
-    spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]
-) -> DataFrame:
-    """The latest value of every key in a changelog written by :func:`changelog_writer`."""
-    values = [f.name for f in schema.fields if f.name not in keys]
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        log = spark.read.schema(full).parquet(path)
-    except Exception as missing:
-        if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing):
-            return spark.createDataFrame([], schema)
-        raise
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values]).select(
-        *[f.name for f in schema.fields]
-    )
+from clicktrail.streaming.results import SavedResult
 
 
 def _stream(spark: SparkSession, source: str, table: str, max_files: int | None) -> DataFrame:
@@ -69,11 +37,11 @@ def _stream(spark: SparkSession, source: str, table: str, max_files: int | None)
     return reject_absent(reader.parquet(source), schema, table)
 
 
-def _run(updates: DataFrame, changelog: str, checkpoint: str) -> None:
+def _run(updates: DataFrame, result: SavedResult) -> None:
     query = (
         updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog_writer(changelog))
+        .option("checkpointLocation", f"{result.root}/checkpoint")
+        .foreachBatch(result.batch_writer(updates.sparkSession))
         .trigger(availableNow=True)
         .start()
     )
@@ -91,6 +59,11 @@ LAST_PAID_CLICK_SCHEMA = T.StructType(
 )
 
 
+def last_paid_clicks(target: str) -> SavedResult:
+    """The result that :func:`last_paid_click_stream` keeps below ``target``."""
+    return SavedResult(target, LAST_PAID_CLICK_SCHEMA, ("visitor_id",))
+
+
 def last_paid_click_stream(
     spark: SparkSession,
     source: str,
@@ -103,7 +76,7 @@ def last_paid_click_stream(
     State is one struct per visitor; a late row replaces it only if its
     visit_date is later, whatever its arrival time. Sessions without a
     visitor_id or a visit_date are ignored. Writes below ``target``
-    (``changelog`` and ``checkpoint``) and returns the current table.
+    and returns the current table.
     """
     visits = _stream(spark, source, "sessions", max_files_per_trigger)
     paid_rows = visits.filter(
@@ -119,8 +92,9 @@ def last_paid_click_stream(
         F.col("last.medium").alias("utm_medium"),
         F.col("last.campaign").alias("utm_campaign"),
     )
-    _run(updates, f"{target}/changelog", f"{target}/checkpoint")
-    return read_latest(spark, f"{target}/changelog", LAST_PAID_CLICK_SCHEMA, ["visitor_id"])
+    result = last_paid_clicks(target)
+    _run(updates, result)
+    return result.current(spark)
 
 
 TRAFFIC_KEYS = ("source", "medium", "date")
@@ -141,6 +115,16 @@ VISITOR_SCHEMA = T.StructType(
 )
 
 
+def visits_per_visitor(target: str) -> SavedResult:
+    """The counts that :func:`daily_traffic_stream` keeps below ``target``."""
+    return SavedResult(target, VISITOR_SCHEMA, (*TRAFFIC_KEYS, "visitor_id"))
+
+
+def daily_traffic(counts: DataFrame) -> DataFrame:
+    """Visits and distinct visitors per day, source and medium from counts per visitor."""
+    return counts.groupBy(*TRAFFIC_KEYS).agg(F.sum("visits").alias("visits"), F.count("visitor_id").alias("visitors"))
+
+
 def daily_traffic_stream(
     spark: SparkSession, source: str, target: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -155,11 +139,9 @@ def daily_traffic_stream(
     counts = visits.groupBy("source", "medium", day(F.col("visit_date")).alias("date"), "visitor_id").agg(
         F.count("visitor_id").alias("visits")
     )
-    _run(counts, f"{target}/changelog", f"{target}/checkpoint")
-    current = read_latest(spark, f"{target}/changelog", VISITOR_SCHEMA, [*TRAFFIC_KEYS, "visitor_id"])
-    return current.groupBy(*TRAFFIC_KEYS).agg(
-        F.sum("visits").alias("visits"), F.count("visitor_id").alias("visitors")
-    )
+    result = visits_per_visitor(target)
+    _run(counts, result)
+    return daily_traffic(result.current(spark))
 
 
 SPEND_SCHEMA = T.StructType(
@@ -173,6 +155,11 @@ SPEND_SCHEMA = T.StructType(
 )
 
 
+def spend_totals(target: str) -> SavedResult:
+    """The result that :func:`spend_by_day_stream` keeps below ``target``."""
+    return SavedResult(target, SPEND_SCHEMA, ("visit_date", *UTM_KEY))
+
+
 def spend_by_day_stream(
     spark: SparkSession,
     vk_source: str,
@@ -190,5 +177,25 @@ def spend_by_day_stream(
         .groupBy(F.col("campaign_date").alias("visit_date"), *UTM_KEY)
         .agg(F.sum("daily_spent").alias("total_cost"))
     )
-    _run(totals, f"{target}/changelog", f"{target}/checkpoint")
-    return read_latest(spark, f"{target}/changelog", SPEND_SCHEMA, ["visit_date", *UTM_KEY])
+    result = spend_totals(target)
+    _run(totals, result)
+    return result.current(spark)
+
+
+def compact_stream_results(spark: SparkSession, clicks: str, traffic: str, spend: str) -> DataFrame:
+    """Compact the results that the three streams keep below the given targets, and return their rows.
+
+    ``stream`` tells whose row it is; columns that a result lacks are NULL. Run it between runs of the
+    streams; they go on from their checkpoints.
+    """
+    paid = last_paid_clicks(clicks).compact(spark).withColumnRenamed("visit_date", "clicked_at")
+    visits = daily_traffic(visits_per_visitor(traffic).compact(spark)).withColumnsRenamed(
+        {"date": "day", "source": "utm_source", "medium": "utm_medium"}
+    )
+    costs = spend_totals(spend).compact(spark).withColumnRenamed("visit_date", "day")
+    named = {"last_paid_click": paid, "daily_traffic": visits, "spend_by_day": costs}
+    parts = [rows.select(F.lit(name).alias("stream"), "*") for name, rows in named.items()]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.select(
+        "stream", "visitor_id", "clicked_at", "day", *UTM_KEY, "visits", "visitors", "total_cost"
+    )

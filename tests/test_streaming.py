@@ -9,6 +9,7 @@ from clicktrail.operators import attribution as attr
 from clicktrail.operators import spend, traffic
 from clicktrail.sources import schemas
 from clicktrail.streaming import jobs
+from clicktrail.streaming.results import SavedResult
 from tests import edge_data
 
 # A late file: rows logged days after the visits they describe (invented for the test).
@@ -110,4 +111,50 @@ def test_a_file_lacking_a_column_stops_the_stream_before_it_writes(spark, tmp_pa
     late.drop(column).coalesce(1).write.mode("append").parquet(str(source))
     with pytest.raises(StreamingQueryException, match=f"lacks column {column}"):
         jobs.last_paid_click_stream(spark, str(source), target)
-    assert bag(jobs.read_latest(spark, f"{target}/changelog", jobs.LAST_PAID_CLICK_SCHEMA, ["visitor_id"])) == before
+    assert bag(jobs.last_paid_clicks(target).current(spark)) == before
+
+
+def test_results_read_the_same_before_between_and_after_compactions(spark, tmp_path, monkeypatch):
+    source, vk, ya = tmp_path / "sessions", tmp_path / "vk", tmp_path / "ya"
+    targets = [str(tmp_path / name) for name in ("clicks", "traffic", "spend")]
+
+    def run_all():
+        return (
+            jobs.last_paid_click_stream(spark, str(source), targets[0], max_files_per_trigger=1),
+            jobs.daily_traffic_stream(spark, str(source), targets[1], max_files_per_trigger=1),
+            jobs.spend_by_day_stream(spark, str(vk), str(ya), targets[2], max_files_per_trigger=1),
+        )
+
+    def compacted():
+        rows = jobs.compact_stream_results(spark, *targets).collect()
+        assert len(rows) == sum(len(bag(result)) for result in results)
+        paid, visits, costs = ([r for r in rows if r["stream"] == s] for s in ("last_paid_click", "daily_traffic", "spend_by_day"))
+        assert sorted(((r["visitor_id"], r["clicked_at"], *r[4:7]) for r in paid), key=repr) == bag(results[0])
+        assert sorted(((r["utm_source"], r["utm_medium"], r["day"], r["visits"], r["visitors"]) for r in visits), key=repr) == bag(results[1])
+        assert sorted(((r["day"], *r[4:7], r["total_cost"]) for r in costs), key=repr) == bag(results[2])
+        return sorted(rows, key=repr)
+
+    write_files(spark, source, edge_data.SESSIONS, schemas.SESSIONS, chunks=2)
+    write_files(spark, vk, edge_data.VK_ADS, schemas.ADS, chunks=1)
+    write_files(spark, ya, edge_data.YA_ADS, schemas.ADS, chunks=1)
+    results = run_all()
+    first = compacted()
+    assert compacted() == first
+
+    # Late files go on from the compacted results; then a compaction stops before it takes effect.
+    write_files(spark, source, LATE, schemas.SESSIONS, chunks=2)
+    write_files(spark, ya, [edge_data.YA_ADS[0]], schemas.ADS, chunks=1)
+    results = run_all()
+    everything = spark.createDataFrame(edge_data.SESSIONS + LATE, schemas.SESSIONS)
+    assert bag(results[0]) == bag(expected_last_click(spark, edge_data.SESSIONS + LATE))
+    assert bag(results[1]) == bag(traffic.traffic_by_day(everything))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(SavedResult, "_switch", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.compact_stream_results(spark, *targets)
+    compacted()
+
+    # A batch replayed after the compaction brings what the snapshot already has.
+    clicks = jobs.last_paid_clicks(targets[0])
+    clicks.batch_writer(spark)(clicks.current(spark).filter("visitor_id = 'a'"), 3)
+    compacted()
