@@ -133,3 +133,24 @@ def test_a_replaced_file_and_a_path_with_spaces(spark, inputs, tmp_path):
     longer = edge_data.frames(spark, sessions=edge_data.SESSIONS + LATE_SESSIONS)[0]
     longer.toPandas().to_parquet(folder / "sessions.parquet", coerce_timestamps="us")
     assert bag(store.refresh(tables)) == bag(full_mart(tables))
+
+
+def test_a_refresh_rewrites_only_the_buckets_of_visitors_with_new_sessions(spark, tmp_path):
+    folder = tmp_path / "inputs"
+    # Invented visitors, enough to fill all buckets.
+    many = [(f"v{i}", datetime(2023, 6, 1 + i % 5, 10), "vk", "cpc", "c1", "x") for i in range(200)]
+    append(spark, folder, {"sessions": many}, "overwrite")
+    tables = Tables(spark, str(folder), "{name}")
+    store = refresh.MartStore(spark, str(tmp_path / "store"), buckets=16)
+    store.build(tables)
+    append(spark, folder, {"sessions": [("v7", datetime(2023, 6, 9, 9), "vk", "cpc", "c1", "x")]}, "append")
+    assert bag(store.refresh(tables)) == bag(full_mart(tables))
+    written = {v: len(list((tmp_path / "store/state/visits" / f"version={v}").glob("bucket=*"))) for v in (1, 2)}
+    assert written == {1: 16, 2: 1}
+
+    # Another number of buckets leads to a rebuild; a new lead alone then rewrites no bucket.
+    store = refresh.MartStore(spark, str(tmp_path / "store"), buckets=4)
+    assert bag(store.refresh(tables)) == bag(full_mart(tables))
+    append(spark, folder, {"leads": [("L1", "v7", 900, datetime(2023, 6, 10), None, 142)]}, "append")
+    assert bag(store.refresh(tables)) == bag(full_mart(tables))
+    assert not list((tmp_path / "store/state/visits/version=4").glob("bucket=*"))
