@@ -14,6 +14,7 @@ from clicktrail.llm import (
     jaccard_join,
     language_model,
     licenses,
+    mixing,
     neighbours,
     packing,
     quality,
@@ -146,3 +147,10 @@ def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
     vectors = spark.read.parquet(f"{location}/embeddings.parquet")
     found = neighbours.nearest(vectors, F.col("vec_id") % 100 == 0)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def mix_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes of each document, sources weighing 5, 2, 1 in turn."""
+    pieces = mixing.mix_sources(documents(spark, location), weights=(5, 2, 1), share=1.5, most=2.0)
+    taken = pieces.groupBy("row", "doc", "size", "source_size", "target").agg(F.sum("length").alias("taken"))
+    return taken.select(F.col("doc").alias("doc_id"), "size", "source_size", "target", "taken")
