@@ -33,7 +33,7 @@ from clicktrail.llm.storage import saved
 SHARDS = 16
 # About 100 kB of text. A draw counts at most a billion blocks, which then hold 100 TB.
 BLOCK_WORDS = 16_384
-ROWS_PER_CELL = 100_000
+ROWS_PER_CELL = 10_000
 
 
 def share_out(sizes: Sequence[int], weights: Sequence[float], share: float, most: float) -> np.ndarray:
