@@ -31,8 +31,8 @@ VOCABULARY = "byte_bpe_50k.json"
 # Contractions, letters, digits, other symbols (each with one leading space), white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Encoded words kept for reuse by one Python worker; the store is emptied when it is full.
-CACHED_WORDS = 600_000
+# Encoded words kept for reuse by one Python worker, about 30 MB; the store is emptied when it is full.
+CACHED_WORDS = 150_000
 CACHED_WORD_CHARS = 80
 
 
@@ -180,3 +180,19 @@ def encode_documents(docs: DataFrame, path: str, text: str = "text", ids: str =
 def decode_documents(docs: DataFrame, path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """``docs`` with the text of the packed ids in the column ``text`` (replaced if present)."""
     return docs.withColumn(text, decode_column(F.col(ids), path))
+
+
+def encode_and_decode_documents(
+    docs: DataFrame, path: str, text: str = "text", ids: str = "ids", decoded: str = "decoded"
+) -> DataFrame:
+    """``docs`` with the packed ids of ``text`` and the text they decode to, both found by one Python worker."""
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = codec(path)
+        for texts in batches:
+            packed = [own.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": packed, "decoded": [own.decode(i) for i in packed]}, dtype=object)
+
+    found = docs.withColumn("_found", both(F.col(text)))
+    return found.withColumns({ids: F.col("_found.ids"), decoded: F.col("_found.decoded")}).drop("_found")

@@ -30,9 +30,8 @@ def documents(spark: SparkSession, location: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, location: str) -> DataFrame:
     """Token count and digests of the ids and of the text decoded from them, per document."""
-    path = bpe.tokenizer_path()
-    encoded = bpe.encode_documents(documents(spark, location).select("doc_id", "text"), path)
-    return bpe.decode_documents(encoded, path).select(
+    docs = documents(spark, location).select("doc_id", "text")
+    return bpe.encode_and_decode_documents(docs, bpe.tokenizer_path()).select(
         "doc_id",
         F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
