@@ -33,6 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.llm.membership import maybe_among
 from clicktrail.llm.storage import saved
 
 # A token is frequent when more documents than this hold it near the front.
@@ -260,6 +261,7 @@ def similar_links(docs: DataFrame, sets: DataFrame, key: str, text: str, words_e
     holding = saved(holding.filter(F.size("front") >= least), "shared-tokens")
     wanted = sets.join(holding.select("row"), "row", "left_semi").select("row", "doc", "content", "others")
     own = docs.select(docs[key].alias("_doc"), F.xxhash64(docs[text]).alias("_content"), docs[text].alias("text"))
+    own = own.filter(maybe_among(F.col("_content"), wanted.select("content")))
     same = F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("content") == F.col("_content"))
     texts = own.join(wanted, same).dropDuplicates(["row"]).select("row", "text", "others")
     texts = saved(texts, "candidate-texts")
@@ -361,9 +363,14 @@ def smallest_in_group(groups: DataFrame) -> DataFrame:
 
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", words_each: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document left of each group of similar ones, that with the smallest id."""
-    groups = group_similar(docs, key, text, words_each, percent)
-    first = groups.groupBy("group").agg(F.min(F.struct("doc", "content")).alias("first")).select("first.doc", "first.content")
-    first = first.withColumnsRenamed({"doc": "_doc", "content": "_content"})
-    marked = docs.withColumn("_text_hash", F.xxhash64(docs[text]))
-    same = marked[key].eqNullSafe(first["_doc"]) & (marked["_text_hash"] == first["_content"])
-    return marked.join(first.distinct(), same).dropDuplicates(["_doc", "_content"]).select(*docs.columns)
+    groups = saved(group_similar(docs, key, text, words_each, percent).select("group", "doc", "content"), "groups")
+    first = groups.groupBy("group").agg(F.min(F.struct("doc", "content")).alias("first"), F.count(F.lit(1)).alias("members"))
+
+    # Most documents are alone in their group and stay as they are; only the others are shuffled.
+    grouped = maybe_among(F.xxhash64(docs[text]), groups.join(first.filter("members > 1"), "group", "left_semi").select("content"))
+    alone, others = docs.filter(~grouped), docs.filter(grouped)
+    firsts = first.select(F.col("first.doc").alias("doc"), F.col("first.content").alias("content")).distinct()
+    packed = others.select(F.struct(*docs.columns).alias("row"), docs[key].alias("own_doc"), F.xxhash64(docs[text]).alias("own_content"))
+    same = F.col("own_doc").eqNullSafe(F.col("doc")) & (F.col("own_content") == F.col("content"))
+    kept = packed.join(firsts, same, "left_semi").dropDuplicates(["own_doc", "own_content"])
+    return alone.union(kept.select("row.*"))
