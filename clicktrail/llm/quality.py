@@ -34,8 +34,11 @@ NOTICE_CHARS = 120
 WINDOW_WORDS = 3
 
 SYMBOLS = r"[#*$%&|<>]"
-CLOSED = r"[.!?…:;,\"'”’»)\]。！？]$"
-SENTENCE_END = r"[.!?…。！？][\"'”’»)\]]*$"
+# Sentence ends of Latin, Greek and Cyrillic, East Asian, Indic, Arabic, Armenian, Ethiopic, Burmese, Khmer and
+# Tibetan text. Thai and Lao have none: a line may close with any of their letters.
+ENDS = ".!?…。！？｡．।॥؟۔։።፧။។៕།༎"
+CLOSED = rf"[{ENDS}:;,،؛、\"'”’»)\]\p{{IsThai}}\p{{IsLao}}]$"
+SENTENCE_END = rf"[{ENDS}][\"'”’»)\]]*$"
 NAVIGATION = r"(?:[|»›>•·].*){3,}|^(?i:home|menu|search|login|log in|sign in|sign up|next|previous|read more|share|back to top)$"
 BOILERPLATE = (
     r"(?i)\b(?:use cookies|cookie policy|privacy policy|terms of (?:use|service)|enable javascript|"
