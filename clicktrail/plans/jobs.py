@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from clicktrail.operators import credit
 from clicktrail.operators import economics as econ
+from clicktrail.operators import journeys
 from clicktrail.operators import marts
 from clicktrail.operators import spend
 from clicktrail.plans import reports
@@ -107,6 +108,15 @@ def lead_sources(spark: SparkSession, location: str, target: str | None = None)
     return spark.read.schema(enriched.schema).parquet(path)
 
 
+def crm_reconciliation(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Save every lead with what keeps it from a paid click, and return the totals per reason."""
+    tables = Tables(spark, location)
+    path = _target(spark, target, "tables", "lead_reasons")
+    reasoned = journeys.lead_reasons(tables.sessions(), tables.leads())
+    reasoned.write.mode("overwrite").parquet(path)
+    return journeys.reconciliation(spark.read.schema(reasoned.schema).parquet(path))
+
+
 # CSV reports
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktrail.operators import attribution as attr
 from clicktrail.operators import credit
 from clicktrail.operators import economics as econ
+from clicktrail.operators import journeys
 from clicktrail.operators import leads as lead_reports
+from clicktrail.operators import lift
 from clicktrail.operators import marts
 from clicktrail.operators import spend as spend_reports
 from clicktrail.operators import tagging
@@ -317,3 +319,21 @@ def campaign_payback(spark: SparkSession, location: str) -> DataFrame:
 def mistagged_visits(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location)
     return tagging.mistagged_visits(t.sessions(), t.vk_ads(), t.ya_ads())
+
+
+# Visitors' histories
+
+
+def conversion_paths(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return journeys.conversion_paths(t.sessions(), t.leads())
+
+
+def acquisition_cohorts(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return journeys.acquisition_cohorts(t.sessions(), t.leads())
+
+
+def organic_lift_by_campaign(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return lift.organic_lift_by_campaign(t.sessions(), t.vk_ads(), t.ya_ads())
