@@ -14,6 +14,7 @@ points with an exclusive end, ordered by start and then by kind as listed in ``K
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,7 +31,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LEAST_ASSIGNED, LEAST_ACCESS = 6, 20
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LEAST_CANDIDATE = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_CANDIDATE},}}")
 SENSITIVE = ("passw", "secret", "token", "apikey", "api_key", "credential", "private_key", "bearer", "authorization")
 # Characters around a candidate that are searched for a sensitive word and primed for compression.
 SURROUNDING = 200
@@ -75,19 +77,26 @@ def novelty(text: str, start: int, end: int) -> float:
     return added / (end - start)
 
 
-def copies(text: str, random: dict[str, float], taken: list[tuple[int, int]]) -> Iterator[tuple[str, int, int, float]]:
-    """Every place of the ``random`` strings outside the ``taken`` spans, longer strings first."""
-    covered = bytearray(len(text)) if random else bytearray()
-    for start, end in taken if random else ():
-        covered[start:end] = b"\1" * (end - start)
-    for own in sorted(random, key=len, reverse=True):
-        start = text.find(own)
-        while start >= 0:
-            end = start + len(own)
-            if 1 not in covered[start:end]:
-                covered[start:end] = b"\1" * len(own)
-                yield "novel", start, end, random[own]
-            start = text.find(own, start + 1)
+def copies(text: str, random: dict[str, float], covered: bytearray) -> Iterator[tuple[str, int, int, float]]:
+    """Every place of the ``random`` strings outside what is ``covered``, longer strings first.
+
+    Copies lie within runs of candidate characters. One pass over these looks up the next characters among the
+    beginnings of all strings, so the time does not grow with their number.
+    """
+    beginnings = defaultdict(list)
+    for order, own in enumerate(sorted(random, key=len, reverse=True)):
+        beginnings[own[:LEAST_CANDIDATE]].append((order, own))
+    found = []
+    for run in CANDIDATE.finditer(text) if random else ():
+        for start in range(run.start(), run.end() - LEAST_CANDIDATE + 1):
+            for order, own in beginnings.get(text[start : start + LEAST_CANDIDATE], ()):
+                if text.startswith(own, start):
+                    found.append((order, start, own))
+    for _, start, own in sorted(found):
+        end = start + len(own)
+        if 1 not in covered[start:end]:
+            covered[start:end] = b"\1" * len(own)
+            yield "novel", start, end, random[own]
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
@@ -105,14 +114,17 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     found = [(kind, start, end, novelty(text, start, end)) for kind, start, end in spans]
     if sensitive:
         random: dict[str, float] = {}
+        covered = bytearray(len(text))
+        for _, start, end in spans:
+            covered[start:end] = b"\1" * (end - start)
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
             near = text[max(0, start - SURROUNDING) : end + SURROUNDING].lower()
-            if any(s < end and start < e for _, s, e in spans) or not any(word in near for word in SENSITIVE):
+            if 1 in covered[start:end] or not any(word in near for word in SENSITIVE):
                 continue
             if m[0] not in random and (new := novelty(text, start, end)) >= LEAST_NOVELTY:
                 random[m[0]] = new
-        found += copies(text, random, [(start, end) for _, start, end in spans])
+        found += copies(text, random, covered)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
