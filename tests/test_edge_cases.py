@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from clicktrail.functions.expressions import rounded_ratio
 from clicktrail.operators import attribution as attr
 from clicktrail.operators import economics as econ
 from clicktrail.operators import leads as lead_reports
@@ -139,6 +140,8 @@ def test_mart_reports(tables):
     assert set(rows(econ.cppu_by_medium(mart))) == {("cpc", 100.0)}
     assert set(rows(econ.roi_by_medium(mart))) == {("cpc", 900.0)}
     assert rows(econ.cpu_by_campaign(mart)) == [("c1", 33.33), (None, 0.0)]
+    assert rows(econ.cpl_by_campaign(mart)) == [("c1", 100.0), (None, 0.0)]
+    assert rows(econ.cppu_by_campaign(mart)) == [("c1", 100.0)]
     assert rows(econ.roi_by_campaign(mart)) == [("c1", 900.0)]
     assert rows(econ.cost_revenue_by_source(mart)) == [
         ("yandex", 60, 0),
@@ -235,3 +238,11 @@ def test_unmatched_spend(tables):
         (date(2023, 6, 1), 100, "yandex", "cpc", "c1"),
         (date(2023, 6, 2), 100, "yandex", "cpc", "c1"),
     }
+
+
+def test_ratios_round_half_away_from_zero(spark):
+    # Each pair is exactly half-way between two hundredths; binary fractions get the first and third wrong.
+    pairs = [(201, 200, 1.01, 100.5), (-201, 200, -1.01, -100.5), (23, 160, 0.14, 14.38), (1, 8, 0.13, 12.5), (5, 0, None, None)]
+    df = spark.createDataFrame(pairs, "n long, d long, ratio double, percent double")
+    got = df.select("ratio", rounded_ratio(df.n, df.d), "percent", rounded_ratio(df.n, df.d, percent=True)).collect()
+    assert all(r[0] == r[1] and r[2] == r[3] for r in got), got
