@@ -251,19 +251,21 @@ def links_beside_pivots(placed: DataFrame, percent: int) -> DataFrame:
 def similar_links(docs: DataFrame, sets: DataFrame, key: str, text: str, words_each: int, percent: int) -> DataFrame:
     """Components of the nodes of ``sets`` that have links: ``node`` and ``component``."""
     nodes = sets.filter("n > 0").groupBy("digest").agg(F.min("row").alias("row")).select("row")
-    distinct = sets.join(nodes, "row").select("row", "n", "front")
-    tokens = distinct.select("row", "n", F.size("front").alias("length"), F.explode("front").alias("token"))
+    tokens = sets.join(nodes, "row").select("row", F.explode("front").alias("token"))
     shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1").select("token")
     # A set can only link to one that shares as many first tokens as the smaller of the two demands.
     least = F.floor(F.ceil(F.col("n") * percent / 100) / 20) + 1
-    holding = tokens.join(shared, "token").groupBy("row", "n", "length").agg(F.collect_list("token").alias("front"))
+    holding = tokens.join(shared, "token").groupBy("row").agg(F.collect_list("token").alias("front"))
+    holding = holding.join(sets.select("row", "n", F.size("front").alias("length")), "row")
     holding = holding.withColumn("typical", F.size("front") / F.col("length"))
     holding = saved(holding.filter(F.size("front") >= least), "shared-tokens")
     wanted = sets.join(holding.select("row"), "row", "left_semi").select("row", "doc", "content", "others")
     own = docs.select(docs[key].alias("_doc"), F.xxhash64(docs[text]).alias("_content"), docs[text].alias("text"))
     own = own.filter(maybe_among(F.col("_content"), wanted.select("content")))
-    same = F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("content") == F.col("_content"))
-    texts = own.join(wanted, same).dropDuplicates(["row"]).select("row", "text", "others")
+    # One hash places both sides, so that repeated documents are dropped where they were joined.
+    own, wanted = own.withColumn("_place", F.xxhash64("_doc", "_content")), wanted.withColumn("place", F.xxhash64("doc", "content"))
+    same = (F.col("place") == F.col("_place")) & F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("content") == F.col("_content"))
+    texts = own.join(wanted, same).dropDuplicates(["_place", "row"]).select("row", "text", "others")
     texts = saved(texts, "candidate-texts")
     tokens = holding.select("row", "n", "typical", F.explode("front").alias("token"))
 
@@ -372,5 +374,7 @@ def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", words_
     firsts = first.select(F.col("first.doc").alias("doc"), F.col("first.content").alias("content")).distinct()
     packed = others.select(F.struct(*docs.columns).alias("row"), docs[key].alias("own_doc"), F.xxhash64(docs[text]).alias("own_content"))
     same = F.col("own_doc").eqNullSafe(F.col("doc")) & (F.col("own_content") == F.col("content"))
-    kept = packed.join(firsts, same, "left_semi").dropDuplicates(["own_doc", "own_content"])
+    packed, firsts = packed.withColumn("own_place", F.xxhash64("own_doc", "own_content")), firsts.withColumn("place", F.xxhash64("doc", "content"))
+    kept = packed.join(firsts, (F.col("own_place") == F.col("place")) & same, "left_semi")
+    kept = kept.dropDuplicates(["own_place", "own_doc", "own_content"])
     return alone.union(kept.select("row.*"))
