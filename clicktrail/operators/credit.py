@@ -27,12 +27,12 @@ from clicktrail.plans.runtime import computed_once
 SOURCE_FIELDS = ("clicked_at", "utm_source", "utm_medium", "utm_campaign", "utm_content")
 
 
-def _traceable(leads: DataFrame) -> DataFrame:
+def traceable(leads: DataFrame) -> DataFrame:
     """Leads that can have a click: those with a visitor and a creation time."""
     return leads.filter(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
 
 
-def _clicks_of(visitors: DataFrame, sessions: DataFrame, paid: Iterable[str]) -> DataFrame:
+def clicks_of(visitors: DataFrame, sessions: DataFrame, paid: Iterable[str]) -> DataFrame:
     """Dated paid sessions of the visitors in ``visitors``."""
     dated = paid_sessions(sessions, paid).filter(F.col("visit_date").isNotNull())
     return dated.join(visitors.select("visitor_id").distinct(), "visitor_id", "left_semi")
@@ -45,7 +45,7 @@ def lead_sources(sessions: DataFrame, leads: DataFrame, paid: Iterable[str] = PA
     where no click precedes the lead. Among clicks at one instant the largest tags are taken, all from
     one session.
     """
-    asked = _traceable(leads)
+    asked = traceable(leads)
     click = F.struct(
         F.col("visit_date").alias("clicked_at"),
         F.col("source").alias("utm_source"),
@@ -53,7 +53,7 @@ def lead_sources(sessions: DataFrame, leads: DataFrame, paid: Iterable[str] = PA
         F.col("campaign").alias("utm_campaign"),
         F.col("content").alias("utm_content"),
     )
-    clicks = _clicks_of(asked, sessions, paid).select("visitor_id", F.col("visit_date").alias("at"), click.alias("click"))
+    clicks = clicks_of(asked, sessions, paid).select("visitor_id", F.col("visit_date").alias("at"), click.alias("click"))
     moments = asked.select("visitor_id", F.col("created_at").alias("at"), F.lit(True).alias("asked"))
     events = computed_once(
         clicks.unionByName(moments, allowMissingColumns=True)
@@ -68,20 +68,20 @@ def lead_sources(sessions: DataFrame, leads: DataFrame, paid: Iterable[str] = PA
     )
 
 
-def _won_deals(leads: DataFrame, won_status: int) -> DataFrame:
+def won_deals(leads: DataFrame, won_status: int) -> DataFrame:
     """Number and money of won deals per visitor and instant."""
     return (
-        _traceable(leads)
+        traceable(leads)
         .filter(F.col("status_id") == won_status)
         .groupBy("visitor_id", F.col("created_at").alias("at"))
         .agg(F.count(F.lit(1)).alias("deals"), F.coalesce(F.sum("amount"), F.lit(0)).alias("revenue"))
     )
 
 
-def _tagged_clicks(sessions: DataFrame, deals: DataFrame, paid: Iterable[str]) -> DataFrame:
+def tagged_clicks(sessions: DataFrame, deals: DataFrame, paid: Iterable[str]) -> DataFrame:
     """Clicks per visitor, instant and campaign; repeated sessions each count."""
     return computed_once(
-        _clicks_of(deals, sessions, paid)
+        clicks_of(deals, sessions, paid)
         .groupBy(
             "visitor_id",
             F.col("visit_date").alias("at"),
@@ -112,8 +112,8 @@ def attribution_model_comparison(
     A click's even share is the sum of deals / clicks-so-far over all later deals, so one running count
     forwards and one running sum backwards replace the pairs of deals and clicks.
     """
-    deals = _won_deals(leads, won_status)
-    tagged = _tagged_clicks(sessions, deals, paid)
+    deals = won_deals(leads, won_status)
+    tagged = tagged_clicks(sessions, deals, paid)
     events = _clicks_and_deals(tagged, deals).withColumn("before", F.col("clicks"))
     counted = running(events, sums=["before"]).filter("before > 0")
     shares = counted.withColumns(
@@ -165,6 +165,13 @@ def attribution_model_comparison(
     )
 
 
+def last_click_of_deals(tagged: DataFrame, deals: DataFrame) -> DataFrame:
+    """``deals`` that have clicks, with ``last``: the instant (``at``) and number (``clicks``) of the latest ones."""
+    last = F.when(F.col("clicks") > 0, F.struct("at", "clicks"))
+    events = _clicks_and_deals(tagged, deals).withColumn("last", last)
+    return running(events, latest=["last"]).filter((F.col("deals") > 0) & F.col("last").isNotNull())
+
+
 def revenue_by_last_click(
     sessions: DataFrame, leads: DataFrame, paid: Iterable[str] = PAID_MEDIUMS, won_status: int = WON_STATUS
 ) -> DataFrame:
@@ -172,12 +179,10 @@ def revenue_by_last_click(
 
     Clicks tied for latest share a deal equally. Returns the UTM key, ``day`` and ``revenue``.
     """
-    deals = _won_deals(leads, won_status)
-    tagged = _tagged_clicks(sessions, deals, paid)
-    last = F.when(F.col("clicks") > 0, F.struct("at", "clicks"))
+    deals = won_deals(leads, won_status)
+    tagged = tagged_clicks(sessions, deals, paid)
     credited = (
-        running(_clicks_and_deals(tagged, deals).withColumn("last", last), latest=["last"])
-        .filter((F.col("deals") > 0) & F.col("last").isNotNull())
+        last_click_of_deals(tagged, deals)
         .groupBy("visitor_id", "last", day(F.col("at")).alias("day"))
         .agg(F.sum("revenue").alias("revenue"))
         .select("visitor_id", "last.at", "last.clicks", "day", "revenue")

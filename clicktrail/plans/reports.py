@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.operators import attribution as attr
-from clicktrail.operators import credit
+from clicktrail.operators import channels, credit
 from clicktrail.operators import economics as econ
+from clicktrail.operators import intervals
 from clicktrail.operators import journeys
 from clicktrail.operators import leads as lead_reports
 from clicktrail.operators import lift
@@ -316,6 +317,16 @@ def campaign_payback(spark: SparkSession, location: str) -> DataFrame:
     return credit.campaign_payback(t.sessions(), t.leads(), t.vk_ads(), t.ya_ads())
 
 
+def campaign_roi_intervals(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return intervals.campaign_roi_intervals(t.sessions(), t.leads(), t.vk_ads(), t.ya_ads())
+
+
+def data_driven_attribution(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return channels.data_driven_attribution(t.sessions(), t.leads())
+
+
 def mistagged_visits(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location)
     return tagging.mistagged_visits(t.sessions(), t.vk_ads(), t.ya_ads())
