@@ -6,8 +6,10 @@ leaf. A query walks the tree with a priority queue of centroid distances and col
 first. How many leaves it visits is calibrated: a bounded set of probe vectors is searched exhaustively,
 and the visits are widened until their recall reaches ``TARGET_RECALL``.
 
-Queries meet vectors as blocks of one leaf, at most ``BLOCK_VECTORS`` by ``BLOCK_QUERIES``, so a leaf
-of any size is spread over tasks. Of equal vectors only those with the smallest ids can be among the
+Leaves are kept in bins, the nodes ``BIN_DEPTH`` below the root. A query is sent once to each bin that holds
+leaves of its walk, with the list of those leaves, so the rows sent per query don't grow with the tree. Queries meet
+the vectors of a bin as blocks of at most ``BLOCK_VECTORS`` by ``BLOCK_QUERIES``, so a bin of any size
+is spread over tasks; in a block each query is compared only to the leaves on its list. Of equal vectors only those with the smallest ids can be among the
 nearest, so the rest of a large group of copies leaves the search early without changing a result.
 
 Defined results: null and empty vectors, vectors of another length than most, those with null or
@@ -32,6 +34,7 @@ SAMPLE_VECTORS = 20_000
 PROBE_VECTORS = 200
 BRANCHES = 8
 LEAF_VECTORS = 40
+BIN_DEPTH = 2
 BLOCK_VECTORS, BLOCK_QUERIES = 4096, 512
 TARGET_RECALL = 0.97
 
@@ -59,6 +62,22 @@ class Tree:
                     waiting.append((child, below))
         return leaf
 
+    def bins(self) -> np.ndarray:
+        """The bin of each leaf: the node ``BIN_DEPTH`` below the root that it lies under, or itself if higher."""
+        found = np.zeros(self.leaves, dtype=np.int64)
+        level = [0] if self.centroids else []
+        for _ in range(BIN_DEPTH):
+            level = [child for node in level for child in (self.children[node] if node >= 0 else [node])]
+        for number, top in enumerate(level):
+            below = [top]
+            while below:
+                node = below.pop()
+                if node < 0:
+                    found[~node] = number
+                else:
+                    below.extend(self.children[node])
+        return found
+
     def best_leaves(self, vector: np.ndarray, visits: int) -> list[int]:
         """The first ``visits`` leaves of a best-bin-first walk."""
         if not self.centroids:
@@ -123,68 +142,95 @@ def matrix(column: pa.Array) -> np.ndarray:
 
 
 def with_leaves(vectors: DataFrame, tree: Tree, visits: int | None = None) -> DataFrame:
-    """``vectors`` (id, v) with their own leaf, or one row for each of ``visits`` leaves to search."""
+    """``vectors`` (id, v) with the bin and leaf they lie in, or one row per bin with the ``leaves`` to search there.
+
+    The second form is for queries; it covers the first ``visits`` leaves of each one's walk.
+    """
+    bin_of = tree.bins()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = matrix(batch.column(1))
-            if visits is None:
-                leaves, of = tree.leaf_of(rows), np.arange(len(rows))
-            else:
-                each = [tree.best_leaves(row, visits) for row in rows]
-                leaves = np.array([leaf for found in each for leaf in found], dtype=np.int64)
-                of = np.repeat(np.arange(len(rows)), [len(found) for found in each])
-            taken = batch.take(pa.array(of))
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(leaves)], ["id", "v", "leaf"])
-
-    return vectors.select("id", "v").mapInArrow(place, "id long, v array<double>, leaf long")
-
-
-def blocks(placed: DataFrame, rows_each: int) -> DataFrame:
-    """Rows of a leaf gathered into blocks of about ``rows_each``, with ``ids`` and ``vectors``."""
-    sizes = placed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / rows_each).alias("parts"))
-    spread = placed.join(sizes, "leaf").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-    gathered = F.collect_list(F.struct("id", "v"))
-    return spread.groupBy("leaf", "part").agg(gathered.alias("rows")).select(
-        "leaf", F.col("rows.id").alias("ids"), F.flatten("rows.v").alias("vectors")
+            leaves = tree.leaf_of(matrix(batch.column(1)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bin_of[leaves]), pa.array(leaves)], ["id", "v", "bin", "leaf"])
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            of, bins, lists = [], [], []
+            for i, row in enumerate(matrix(batch.column(1))):
+                leaves = np.array(tree.best_leaves(row, visits), dtype=np.int64)
+                for b in np.unique(bin_of[leaves]):
+                    of.append(i)
+                    bins.append(b)
+                    lists.append(leaves[bin_of[leaves] == b])
+            sent = batch.take(pa.array(of, pa.int64()))
+            columns = [*sent.columns, pa.array(bins, pa.int64()), pa.array(lists, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "v", "bin", "leaves"])
+
+    pairs = vectors.select("id", "v")
+    if visits is None:
+        return pairs.mapInArrow(place, "id long, v array<double>, bin long, leaf long")
+    return pairs.mapInArrow(walk, "id long, v array<double>, bin long, leaves array<long>")
+
+
+def blocks(placed: DataFrame, rows_each: int, leaves: str) -> DataFrame:
+    """Rows of a bin gathered into blocks of about ``rows_each``, with ``ids``, ``vectors`` and the column ``leaves``."""
+    sizes = placed.groupBy("bin").agg(F.ceil(F.count(F.lit(1)) / rows_each).alias("parts"))
+    spread = placed.join(sizes, "bin").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    gathered = F.collect_list(F.struct("id", "v", leaves))
+    return spread.groupBy("bin", "part").agg(gathered.alias("rows")).select(
+        "bin", F.col("rows.id").alias("ids"), F.flatten("rows.v").alias("vectors"), F.col("rows")[leaves].alias(leaves)
     )
 
 
+def nearest_in_block(
+    query_ids: np.ndarray, wanted: np.ndarray, lists: pa.ListArray, ids: np.ndarray, vectors: np.ndarray, leaf: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Query ids, ids and distances of each query's ``k`` nearest among the vectors of the leaves on its list."""
+    order = np.argsort(leaf, kind="stable")
+    ids, vectors, leaf = ids[order], vectors[order], leaf[order]
+    asked = lists.flatten().to_numpy(zero_copy_only=False)
+    asking = np.repeat(np.arange(len(query_ids)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    rough = np.full((len(query_ids), len(ids)), np.inf)
+    starts = np.flatnonzero(np.r_[True, leaf[1:] != leaf[:-1]])
+    for start, end in zip(starts, np.r_[starts[1:], len(leaf)], strict=True):
+        rows = asking[asked == leaf[start]]
+        if len(rows):
+            rough[rows, start:end] = distances(wanted[rows], vectors[start:end])
+    rough[query_ids[:, None] == ids[None]] = np.inf
+    for i, near in enumerate(rough):
+        chosen = np.flatnonzero(np.isfinite(near))
+        if len(chosen) > k:
+            # Rounding may reorder near ties, so a little beyond the k-th is measured too.
+            kth = np.partition(near, k - 1)[k - 1]
+            chosen = np.flatnonzero(near <= kth + 1e-9 * (1 + (wanted[i] ** 2).sum() + kth))
+        exact = np.sqrt(((vectors[chosen] - wanted[i]) ** 2).sum(axis=1))
+        first = np.lexsort((ids[chosen], exact))[:k]
+        yield np.full(len(first), query_ids[i]), ids[chosen][first], exact[first]
+
+
 def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest of ``index`` for each query, over rows that share a leaf.
+    """The ``k`` nearest of ``index`` for each query, over the leaves on the query's lists.
 
-    Both have ``id``, ``v`` and ``leaf``. Returns ``query_id``, ``rank``, ``id``, ``score`` and ``leaf``.
+    Both are placed by :func:`with_leaves`. Returns ``query_id``, ``rank``, ``id`` and ``score``.
     """
-    left = blocks(queries, BLOCK_QUERIES).select("leaf", F.col("ids").alias("query_ids"), F.col("vectors").alias("wanted"))
+    left = blocks(queries, BLOCK_QUERIES, "leaves").select("bin", F.col("ids").alias("query_ids"), F.col("vectors").alias("wanted"), "leaves")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple[np.ndarray, ...]] = []
             for row in range(batch.num_rows):
-                leaf = batch.column(0)[row].as_py()
-                query_ids, wanted, ids, vectors = (
-                    batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in range(1, 5)
+                query_ids, wanted, lists, ids, vectors, leaf = (batch.column(c)[row].values for c in range(6))
+                query_ids, wanted, ids, vectors, leaf = (
+                    values.to_numpy(zero_copy_only=False) for values in (query_ids, wanted, ids, vectors, leaf)
                 )
                 wanted, vectors = wanted.reshape(len(query_ids), -1), vectors.reshape(len(ids), -1)
-                rough = distances(wanted, vectors)
-                rough[query_ids[:, None] == ids[None]] = np.inf
-                for i, near in enumerate(rough):
-                    if len(ids) > k:
-                        # Rounding may reorder near ties, so a little beyond the k-th is measured too.
-                        kth = np.partition(near, k - 1)[k - 1]
-                        chosen = np.flatnonzero(near <= kth + 1e-9 * (1 + (wanted[i] ** 2).sum() + kth))
-                    else:
-                        chosen = np.arange(len(ids))
-                    chosen = chosen[np.isfinite(near[chosen])]
-                    exact = np.sqrt(((vectors[chosen] - wanted[i]) ** 2).sum(axis=1))
-                    order = np.lexsort((ids[chosen], exact))[:k]
-                    out.append((np.full(len(order), query_ids[i]), ids[chosen][order], exact[order], np.full(len(order), leaf)))
-            kinds = (np.int64, np.int64, np.float64, np.int64)
+                out.extend(nearest_in_block(query_ids, wanted, lists, ids, vectors, leaf, k))
+            kinds = (np.int64, np.int64, np.float64)
             columns = [np.concatenate([o[c] for o in out]).astype(t) if out else np.zeros(0, t) for c, t in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "id", "score", "leaf"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "id", "score"])
 
-    met = left.join(blocks(index, BLOCK_VECTORS), "leaf").select("leaf", "query_ids", "wanted", "ids", "vectors")
-    near = met.mapInArrow(compare, "query_id long, id long, score double, leaf long")
+    met = left.join(blocks(index, BLOCK_VECTORS, "leaf"), "bin").select("query_ids", "wanted", "leaves", "ids", "vectors", "leaf")
+    near = met.mapInArrow(compare, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
     return near.withColumn("rank", rank).filter(F.col("rank") <= k)
 
@@ -195,8 +241,9 @@ def calibrated_visits(tree: Tree, index: DataFrame, probes: DataFrame, k: int, t
     The probes (at most ``PROBE_VECTORS``) are compared to every vector; the leaves of their true
     neighbours tell the recall of any number of visits.
     """
-    everywhere = probes.withColumn("leaf", F.lit(0).cast("long"))
-    truth = search(index.withColumn("leaf", F.lit(0).cast("long")), everywhere, k).select("query_id", "id")
+    one_bin = F.lit(0).cast("long")
+    everywhere = probes.withColumns({"bin": one_bin, "leaves": F.array(one_bin)})
+    truth = search(index.withColumns({"bin": one_bin, "leaf": one_bin}), everywhere, k).select("query_id", "id")
     placed = truth.join(index.select("id", "leaf"), "id").select("query_id", "leaf").toPandas()
     order = {r["id"]: tree.best_leaves(np.array(r["v"]), tree.leaves) for r in probes.select("id", "v").toLocalIterator()}
     needed = np.array([order[q].index(leaf) + 1 for q, leaf in zip(placed["query_id"], placed["leaf"], strict=True)])
