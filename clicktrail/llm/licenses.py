@@ -4,12 +4,15 @@ Texts are normalised to lower-case words, whatever lines and paragraphs they sta
 template's size, give or take what the threshold allows, are compared to it by the Dice coefficient of
 their distinct word bigrams, 2 * common / (own + template's). A window starts and ends at a bigram of
 the template, and only where enough of them stand close together, so most texts need no comparison.
+Its end is chosen by counting places, so where a passage repeats a word pair of the template, its score can
+lie a little below that of the best possible window.
 
 Everything runs as SQL functions on single rows; nothing is shuffled.
 
 Defined results: null and empty texts match nothing; passages of one word have no bigram and match
-nothing; of licences whose windows overlap the closest counts, on ties the first by name; a licence
-found in several places of a document is reported once, with its best score.
+nothing; of licences whose windows overlap the closest counts, on ties the first by name; "all rights
+reserved" shortly before a licence is part of its copyright line and not reported; a licence found in
+several places of a document is reported once, with its best score.
 """
 
 from __future__ import annotations
@@ -50,29 +53,87 @@ applicable law or agreed to in writing, software distributed under the License i
 WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
 governing permissions and limitations under the License.
 """
-GPL_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
-version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
-implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
-details.
+GNU_HEADER = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the {license} as published by
+the Free Software Foundation, either version {version} of the License, or (at your option) any later version. This {work}
+is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {license} for more details.
+"""
+GPL, LGPL, AGPL = "GNU General Public License", "GNU Lesser General Public License", "GNU Affero General Public License"
+GPL_HEADER = GNU_HEADER.format(work="program", license=GPL, version="3")
+MPL_HEADER = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+BSD_CONDITIONS = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution.
+"""
+BSD_THIRD_CONDITION = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+"""
+BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+UNLICENSE = """
+This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use,
+compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose,
+commercial or non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author or authors of
+this software dedicate any and all copyright interest in the software to the public domain. We make this dedication for
+the benefit of the public at large and to the detriment of our heirs and successors. We intend this dedication to be an
+overt act of relinquishment in perpetuity of all present and future rights to this software under copyright law.
+"""
+CC0_NOTICE = """
+To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.
 """
 
 # (licence, text): full grants, file headers and one-line notices.
 TEMPLATES = (
+    ("AGPL-3.0", GNU_HEADER.format(work="program", license=AGPL, version="3")),
     ("Apache-2.0", APACHE_HEADER),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("BSD-2-Clause", BSD_CONDITIONS + BSD_DISCLAIMER),
+    ("BSD-3-Clause", BSD_CONDITIONS + BSD_THIRD_CONDITION + BSD_DISCLAIMER),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC0-1.0", CC0_NOTICE),
+    ("GPL-2.0", GNU_HEADER.format(work="program", license=GPL, version="2")),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", GPL_HEADER),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("ISC", ISC_GRANT),
+    ("LGPL-2.1", GNU_HEADER.format(work="library", license=LGPL, version="2.1")),
+    ("LGPL-3.0", GNU_HEADER.format(work="library", license=LGPL, version="3")),
     ("MIT", MIT_GRANT),
     ("MIT", "Released under the MIT License."),
+    ("MPL-2.0", MPL_HEADER),
+    ("Unlicense", UNLICENSE),
     ("proprietary", "All rights reserved."),
 )
 
+# Word pairs that tell a licence from its relatives: a passage without its licence's pair is not that licence.
+TELLING = {
+    "AGPL-3.0": "affero general",
+    "BSD-3-Clause": "endorse or",
+    "GPL-2.0": "version 2",
+    "GPL-3.0": "version 3",
+    "LGPL-2.1": "2 1",
+    "LGPL-3.0": "version 3",
+}
+# A reservation of rights that a licence follows within this many words belongs to its copyright line.
+RESERVATION, COPYRIGHT_LINE_WORDS = "proprietary", 20
+
 
 def template_bigrams(text: str) -> list[str]:
     """The word bigrams of a template, in order."""
@@ -93,7 +154,7 @@ def bigrams(text: Column) -> Column:
 
 
 def windows_like(grams: Column, places: Column, name: str, template: list[str], least_dice: float) -> Column:
-    """Windows of ``grams`` that match a template, as (dice, license, start, end).
+    """Windows of ``grams`` that match a template, as (start, end, license, dice).
 
     ``places`` are those of any template's bigrams. From each start the end is taken where the share of
     the template's bigrams is highest.
@@ -112,7 +173,9 @@ def windows_like(grams: Column, places: Column, name: str, template: list[str],
         def scored(window: Column) -> Column:
             own = F.array_distinct(F.slice(grams, window["start"] + 1, window["end"] - window["start"] + 1))
             dice = let(own, lambda o: 2.0 * F.size(F.array_intersect(o, F.array(*map(F.lit, distinct)))) / (F.size(o) + len(distinct)))
-            return F.struct(dice.alias("dice"), F.lit(name).alias("license"), window["start"].alias("start"), window["end"].alias("end"))
+            told = F.array_contains(own, TELLING[name]) if name in TELLING else F.lit(True)
+            score = F.when(told, dice).otherwise(0.0)
+            return F.struct(window["start"].alias("start"), window["end"].alias("end"), F.lit(name).alias("license"), score.alias("dice"))
 
         windows = F.filter(F.transform(at, closest_end), lambda w: w.isNotNull())
         return F.filter(F.transform(windows, scored), lambda m: m["dice"] >= least_dice)
@@ -130,6 +193,9 @@ def find_licenses(
     """``docs`` with an array of (license, dice), one entry per licence found, in ``found``."""
     known = [(name, grams) for name, body in templates if (grams := template_bigrams(body))]
     every = sorted({gram for _, grams in known for gram in grams})
+    # A template has at most one window from each start, so windows that meet are at most this far apart in order of start.
+    longest = max((len(grams) for _, grams in known), default=0) * (2 - least_dice) / least_dice
+    apart = len(known) * (math.ceil(longest) + COPYRIGHT_LINE_WORDS + 1)
 
     def matches(grams: Column) -> Column:
         places = F.filter(F.sequence(F.lit(0), F.size(grams)), lambda i: F.get(grams, i).isin(every))
@@ -138,14 +204,20 @@ def find_licenses(
     def closest(windows: Column) -> Column:
         def beaten(m: Column, o: Column) -> Column:
             closer = (o["dice"] > m["dice"]) | ((o["dice"] == m["dice"]) & (o["license"] < m["license"]))
-            return (o["license"] != m["license"]) & (o["start"] <= m["end"]) & (m["start"] <= o["end"]) & closer
+            overlapping = (o["start"] <= m["end"]) & (m["start"] <= o["end"]) & closer & (m["license"] != RESERVATION)
+            introduced = (m["license"] == RESERVATION) & o["start"].between(m["start"], m["end"] + COPYRIGHT_LINE_WORDS)
+            return (o["license"] != m["license"]) & (overlapping | introduced)
+
+        def stands(m: Column, i: Column) -> Column:
+            near = F.slice(windows, F.greatest(i + 1 - apart, F.lit(1)), F.lit(2 * apart + 1))
+            return ~F.exists(near, lambda o: beaten(m, o))
 
-        left = F.filter(windows, lambda m: ~F.exists(windows, lambda o: beaten(m, o)))
+        left = F.filter(windows, stands)
         return F.array_distinct(F.transform(left, lambda m: F.struct(m["dice"].alias("dice"), m["license"].alias("license"))))
 
     def once_each(ordered: Column) -> Column:
         names = F.array_distinct(F.transform(ordered, lambda m: m["license"]))
         return F.transform(names, lambda n: F.get(F.filter(ordered, lambda m: m["license"] == n), F.lit(0)))
 
-    best_first = F.reverse(F.array_sort(let(let(bigrams(F.coalesce(docs[text], F.lit(""))), matches), closest)))
+    best_first = F.reverse(F.array_sort(let(F.array_sort(let(bigrams(F.coalesce(docs[text], F.lit(""))), matches)), closest)))
     return docs.withColumn(found, let(best_first, once_each))
