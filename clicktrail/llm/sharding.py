@@ -4,7 +4,9 @@ Rows are ordered by a whole-number key; rows with equal keys follow their place
 key of any weight can be cut. Candidate boundaries are placed on this order, the exact bytes and
 rows below each are counted in one grouped pass over the key and size columns, and boundaries that
 miss their target are refined between their nearest neighbours. When all are within tolerance, one
-exchange moves every row to its place. The driver sees only the counts per candidate boundary.
+exchange moves every row to its place: a range sort into parts of about ``PART_BYTES``, whose row counts per
+shard then number the rows. The driver searches for the boundaries between shards only, so its work depends on
+the number of shards, not on the size of the table.
 
 Defined results: null texts weigh one byte, null keys come first, repeated rows are kept and may
 part between shards, an empty table gives an empty result. Input columns named like the added ones
@@ -23,7 +25,7 @@ from clicktrail.llm.storage import saved
 
 # Most a shard boundary may miss its target, as a share of one shard.
 TOLERANCE = 0.001
-# Bytes that one task of the exchange sorts; a larger shard is cut into several parts.
+# Bytes that one task of the exchange sorts on average; a larger shard is cut into several parts.
 PART_BYTES = 32 << 20
 # Candidate boundaries tried per target in one pass.
 PROBES = 15
@@ -54,11 +56,10 @@ def places_passed(key: Column, row: Column, places: list[tuple[int, int]]) -> Co
     return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), advance)
 
 
-def find_boundaries(keyed: DataFrame, parts: int, per_shard: int, tolerance: float) -> list[Boundary]:
-    """The start of every part but the first, refined until each is within its tolerance.
+def find_boundaries(keyed: DataFrame, shards: int, tolerance: float) -> list[Boundary]:
+    """The start of every shard but the first, refined until each misses its target by at most ``tolerance``.
 
-    ``keyed`` has ``key``, ``row`` and ``size``. Parts are equal in bytes; every ``per_shard``-th
-    one starts a shard and must meet ``tolerance``, those within a shard a hundred times as much.
+    ``keyed`` has ``key``, ``row`` and ``size``. Shards are equal in bytes; ``tolerance`` is a share of one.
     """
     low, high, last_row, total, rows = keyed.agg(
         F.min("key"), F.max("key"), F.max("row"), F.sum("size"), F.count(F.lit(1))
@@ -67,20 +68,20 @@ def find_boundaries(keyed: DataFrame, parts: int, per_shard: int, tolerance: flo
         return []
     width = last_row + 1  # places are numbered key by key, row by row
     known = {0: (0, 0), (high - low + 1) * width - 1: (total, rows)}
-    shard_bytes = total * per_shard / parts
-    targets = [(total * i / parts, shard_bytes * tolerance * (100 if i % per_shard else 1)) for i in range(1, parts)]
+    allowed = total / shards * tolerance
+    targets = [total * i / shards for i in range(1, shards)]
     while True:
         order = sorted(known)
         below = [known[p][0] for p in order]
         found, tries = [], set()
-        for target, allowed in targets:
+        for target in targets:
             after = min(bisect_right(below, target), len(order) - 1)
             left, right = order[after - 1], order[after]
             best = min(left, right, key=lambda p: abs(known[p][0] - target))
             found.append(best)
             one_row = known[right][1] - known[left][1] <= 1
             if abs(known[best][0] - target) > allowed and right - left > 1 and not one_row:
-                count = PROBES * (1 + sum(below[after - 1] <= t < below[after] for t, _ in targets))
+                count = PROBES * (1 + sum(below[after - 1] <= t < below[after] for t in targets))
                 tries.update(left + (right - left) * i // (count + 1) for i in range(1, count + 1))
         tries -= known.keys()
         if not tries:
@@ -124,20 +125,21 @@ def shard_documents(
     total, low = placed.agg(F.sum("size"), F.min("key")).first()
     total, before_all = total or 0, max((low or 0) - 1, -(2**63))
     placed = placed.withColumn("key", F.coalesce("key", F.lit(before_all).cast("long")))
-    per_shard = max(1, -(-total // (shards * part_bytes)))
-    starts = find_boundaries(placed.select("key", "row", "size"), shards * per_shard, per_shard, tolerance)
-
-    rows_below = [0, *(b.rows_below for b in starts)]
-    first_slot = [n - rows_below[i - i % per_shard] for i, n in enumerate(rows_below)]
-    part = places_passed(F.col("key"), F.col("row"), [(b.key, b.row) for b in starts])
-    in_part = Window.partitionBy("part").orderBy("key", "row")
-    # Equal boundaries leave parts empty; rows then belong to the last of them.
-    numbered = placed.withColumn("part", part).withColumn("place", F.row_number().over(in_part))
-    slots = F.array(*(F.lit(n).cast("long") for n in first_slot))
-    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("size", "shard", "slot")]
-    return numbered.select(
-        *kept,
-        "size",
-        F.floor(F.col("part") / per_shard).cast("int").alias("shard"),
-        (F.get(slots, F.col("part")) + F.col("place") - 1).alias("slot"),
+    starts = find_boundaries(placed.select("key", "row", "size"), shards, tolerance)
+
+    # Row numbers that rise with (key, row): the part in the upper bits, the place within it below.
+    parts = max(shards, -(-total // part_bytes))
+    shard = places_passed(F.col("key"), F.col("row"), [(b.key, b.row) for b in starts]).cast("int")
+    in_order = placed.withColumn("shard", shard).repartitionByRange(parts, "key", "row").sortWithinPartitions("key", "row")
+    numbered = saved(in_order.withColumn("number", F.monotonically_increasing_id()), "shards")
+    numbered = numbered.withColumn("part", F.shiftright("number", 33))
+    earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = (
+        numbered.groupBy("shard", "part")
+        .agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("rows"))
+        .select("shard", "part", "first", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
     )
+    # One row per part and shard boundary: 3 million for 100 TB.
+    joined = numbered.join(F.broadcast(firsts), ["shard", "part"])
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("size", "shard", "slot")]
+    return joined.select(*kept, "size", "shard", (F.col("number") - F.col("first") + F.col("before")).alias("slot"))
