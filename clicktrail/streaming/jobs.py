@@ -1,11 +1,10 @@
 """Structured Streaming versions of the reports that must stay current as rows arrive.
 
-Each job reads new Parquet files from an input folder as a stream, keeps its
-aggregation state in the checkpoint (so late rows of any age are still folded
-in: there is no watermark, because no late row may be dropped), and saves the
-keys updated by each micro-batch (:mod:`clicktrail.streaming.results`), so that a
-restart from the checkpoint neither loses nor double-counts rows.
-:func:`compact_stream_results` keeps the saved results quick to read.
+Each job reads new Parquet files from an input folder as a stream and keeps its
+state, one row per key, in the saved result (:mod:`clicktrail.streaming.results`),
+where late rows of any age are still folded in: there is no watermark, because no
+late row may be dropped. A restart from the checkpoint neither loses nor
+double-counts rows. :func:`compact_stream_results` keeps the saved results quick to read.
 
 Jobs run with ``trigger(availableNow=True)``: they take in every file present
 at start, in as many micro-batches as ``max_files_per_trigger`` allows, and
@@ -25,7 +24,7 @@ from clicktrail.functions.expressions import day
 from clicktrail.functions.rules import PAID_MEDIUMS, UTM_KEY
 from clicktrail.sources import schemas
 from clicktrail.sources.tables import marking_absent, reject_absent
-from clicktrail.streaming.results import SavedResult
+from clicktrail.streaming.results import SavedResult, largest, summed
 
 
 def _stream(spark: SparkSession, source: str, table: str, max_files: int | None) -> DataFrame:
@@ -37,11 +36,11 @@ def _stream(spark: SparkSession, source: str, table: str, max_files: int | None)
     return reject_absent(reader.parquet(source), schema, table)
 
 
-def _run(updates: DataFrame, result: SavedResult) -> None:
+def _run(rows: DataFrame, result: SavedResult) -> None:
+    """Fold the new ``rows``, which have the columns of ``result``, into it."""
     query = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{result.root}/checkpoint")
-        .foreachBatch(result.batch_writer(updates.sparkSession))
+        rows.writeStream.option("checkpointLocation", f"{result.root}/progress")
+        .foreachBatch(result.batch_writer(rows.sparkSession))
         .trigger(availableNow=True)
         .start()
     )
@@ -61,7 +60,7 @@ LAST_PAID_CLICK_SCHEMA = T.StructType(
 
 def last_paid_clicks(target: str) -> SavedResult:
     """The result that :func:`last_paid_click_stream` keeps below ``target``."""
-    return SavedResult(target, LAST_PAID_CLICK_SCHEMA, ("visitor_id",))
+    return SavedResult(target, LAST_PAID_CLICK_SCHEMA, largest("visitor_id"))
 
 
 def last_paid_click_stream(
@@ -73,7 +72,7 @@ def last_paid_click_stream(
 ) -> DataFrame:
     """Keep each visitor's latest paid session current as visit files arrive.
 
-    State is one struct per visitor; a late row replaces it only if its
+    State is one row per visitor; a late row replaces it only if its
     visit_date is later, whatever its arrival time. Sessions without a
     visitor_id or a visit_date are ignored. Writes below ``target``
     and returns the current table.
@@ -82,18 +81,15 @@ def last_paid_click_stream(
     paid_rows = visits.filter(
         F.col("medium").isin(list(paid)) & F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
     )
-    latest = paid_rows.groupBy("visitor_id").agg(
-        F.max(F.struct("visit_date", "source", "medium", "campaign")).alias("last")
-    )
-    updates = latest.select(
+    clicks = paid_rows.select(
         "visitor_id",
-        "last.visit_date",
-        F.col("last.source").alias("utm_source"),
-        F.col("last.medium").alias("utm_medium"),
-        F.col("last.campaign").alias("utm_campaign"),
+        "visit_date",
+        F.col("source").alias("utm_source"),
+        F.col("medium").alias("utm_medium"),
+        F.col("campaign").alias("utm_campaign"),
     )
     result = last_paid_clicks(target)
-    _run(updates, result)
+    _run(clicks, result)
     return result.current(spark)
 
 
@@ -117,7 +113,7 @@ VISITOR_SCHEMA = T.StructType(
 
 def visits_per_visitor(target: str) -> SavedResult:
     """The counts that :func:`daily_traffic_stream` keeps below ``target``."""
-    return SavedResult(target, VISITOR_SCHEMA, (*TRAFFIC_KEYS, "visitor_id"))
+    return SavedResult(target, VISITOR_SCHEMA, summed(*TRAFFIC_KEYS, "visitor_id"))
 
 
 def daily_traffic(counts: DataFrame) -> DataFrame:
@@ -136,11 +132,9 @@ def daily_traffic_stream(
     and count as none.
     """
     visits = _stream(spark, source, "sessions", max_files_per_trigger)
-    counts = visits.groupBy("source", "medium", day(F.col("visit_date")).alias("date"), "visitor_id").agg(
-        F.count("visitor_id").alias("visits")
-    )
+    counted = F.col("visitor_id").isNotNull().cast("long").alias("visits")
     result = visits_per_visitor(target)
-    _run(counts, result)
+    _run(visits.select("source", "medium", day(F.col("visit_date")).alias("date"), "visitor_id", counted), result)
     return daily_traffic(result.current(spark))
 
 
@@ -157,7 +151,7 @@ SPEND_SCHEMA = T.StructType(
 
 def spend_totals(target: str) -> SavedResult:
     """The result that :func:`spend_by_day_stream` keeps below ``target``."""
-    return SavedResult(target, SPEND_SCHEMA, ("visit_date", *UTM_KEY))
+    return SavedResult(target, SPEND_SCHEMA, summed("visit_date", *UTM_KEY))
 
 
 def spend_by_day_stream(
@@ -170,15 +164,9 @@ def spend_by_day_stream(
     """Keep total spend of both platforms per day and UTM key current as spend files arrive."""
     vk = _stream(spark, vk_source, "vk_ads", max_files_per_trigger)
     ya = _stream(spark, ya_source, "ya_ads", max_files_per_trigger)
-    columns = ("campaign_date", *UTM_KEY, "daily_spent")
-    totals = (
-        vk.select(*columns)
-        .unionByName(ya.select(*columns))
-        .groupBy(F.col("campaign_date").alias("visit_date"), *UTM_KEY)
-        .agg(F.sum("daily_spent").alias("total_cost"))
-    )
+    columns = (F.col("campaign_date").alias("visit_date"), *UTM_KEY, F.col("daily_spent").alias("total_cost"))
     result = spend_totals(target)
-    _run(totals, result)
+    _run(vk.select(*columns).unionByName(ya.select(*columns)), result)
     return result.current(spark)
 
 

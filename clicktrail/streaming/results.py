@@ -1,16 +1,17 @@
 """Results that a stream saves batch by batch, and their compaction.
 
-A stream writes the keys that each micro-batch changed to ``changelog/batch_id=<n>``. A replayed batch
-overwrites its own folder, so restarts neither lose nor double rows, and the latest value of every key
-is the current result. Reading it takes longer with every batch, so :meth:`SavedResult.compact` now and
-then saves the current rows as a snapshot. From then on readers start at the snapshot, and later batches
-go to a changelog folder of their own, ``changelog-<generation>``.
-
-One small file appended to ``compactions`` switches over. A compaction that stops before it leaves a
-snapshot that nobody reads, and the next one starts afresh. If a batch is replayed after a compaction, it
-brings the values that the snapshot already has.
-
-Compact while the stream is not running. Changelogs and snapshots of earlier generations are never read
+A stream reduces each micro-batch to one row per key and saves these rows in ``batches/batch_id=<n>``. Merging
+the rows of all batches gives the current result, so a batch costs what its own rows cost, however much has
+arrived before, and no state is held in memory. A replayed batch overwrites its own folder, so restarts neither
+lose nor double rows. Reading takes longer with every batch, so :meth:`SavedResult.compact` now and then saves
+the merged rows as a snapshot. From then on readers start at the snapshot, and later batches go to a folder of
+their own, ``batches-<generation>``.
+
+One small file appended to ``compactions`` switches over. It also names the last batch in the snapshot: if that
+batch is replayed later, readers skip it. A compaction that stops before this file leaves a snapshot that nobody
+reads, and the next one starts afresh.
+
+Compact while the stream is not running. Batches and snapshots of earlier generations are never read
 again; the library leaves it to the folder's owner to remove them.
 """
 
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,30 +37,63 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str)
         raise
 
 
+def largest(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Reduces rows to the largest of each key, their other columns compared from left to right."""
+
+    def merged(rows: DataFrame) -> DataFrame:
+        row = F.struct(*(name for name in rows.columns if name not in keys))
+        return rows.groupBy(*keys).agg(F.max(row).alias("row")).select(*keys, "row.*")
+
+    return merged
+
+
+def summed(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Reduces rows to one per key with the sums of their other columns."""
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+
+    return merged
+
+
+@dataclass(frozen=True)
+class Compaction:
+    """A finished compaction: its number, snapshot folder and the last batch in it."""
+
+    generation: int = 0
+    snapshot: str | None = None
+    last_batch: int = -1
+
+
 @dataclass(frozen=True)
 class SavedResult:
-    """The result kept below ``root``: rows of ``schema``, one per value of ``keys`` (NULLs included)."""
+    """The result kept below ``root``: rows of ``schema``, which ``merged`` reduces to one per key.
+
+    It must not matter whether ``merged`` takes all rows at once or some of them merged before, as with
+    :func:`largest` and :func:`summed`.
+    """
 
     root: str
     schema: T.StructType
-    keys: tuple[str, ...]
+    merged: Callable[[DataFrame], DataFrame]
 
-    def _generation(self, spark: SparkSession) -> tuple[int, str | None]:
-        """Number and snapshot folder of the last finished compaction, (0, None) before the first."""
-        done = read_if_present(spark, f"{self.root}/compactions", "generation long, snapshot string")
+    def _compaction(self, spark: SparkSession) -> Compaction:
+        """The last finished compaction."""
+        done = read_if_present(spark, f"{self.root}/compactions", "generation long, snapshot string, last_batch long")
         last = done.orderBy(F.desc("generation"), "snapshot").first()
-        return (last["generation"], last["snapshot"]) if last else (0, None)
+        return Compaction(*last) if last else Compaction()
 
-    def _changelog(self, generation: int) -> str:
-        return f"{self.root}/changelog" + (f"-{generation:06d}" if generation else "")
+    def _batches(self, generation: int) -> str:
+        return f"{self.root}/batches" + (f"-{generation:06d}" if generation else "")
 
     def batch_writer(self, spark: SparkSession) -> Callable[[DataFrame, int], None]:
-        """A ``foreachBatch`` function saving each batch's changed rows."""
-        path = self._changelog(self._generation(spark)[0])
+        """A ``foreachBatch`` function saving the merged rows of each batch."""
+        path = self._batches(self._compaction(spark).generation)
 
         def write(batch: DataFrame, batch_id: int) -> None:
             (
-                batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                self.merged(batch)
+                .withColumn("batch_id", F.lit(batch_id).cast("long"))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("batch_id")
@@ -68,31 +102,34 @@ class SavedResult:
 
         return write
 
-    def _latest(self, spark: SparkSession) -> DataFrame:
-        """The latest value of every key with the batch that set it."""
+    def _since(self, spark: SparkSession, last: Compaction) -> DataFrame:
+        """Rows of the batches after a compaction, with their ``batch_id``."""
         dated = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
-        generation, snapshot = self._generation(spark)
-        rows = read_if_present(spark, self._changelog(generation), dated)
-        if snapshot:
-            rows = rows.unionByName(spark.read.schema(dated).parquet(f"{self.root}/snapshots/{snapshot}"))
-        values = [name for name in self.schema.fieldNames() if name not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), "batch_id").alias("value"), F.max("batch_id").alias("batch_id")
-        )
-        return latest.select(*self.keys, *(F.col("value")[name].alias(name) for name in values), "batch_id")
+        return read_if_present(spark, self._batches(last.generation), dated).filter(F.col("batch_id") > last.last_batch)
+
+    def _snapshot(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(f"{self.root}/snapshots/{name}")
+
+    def _merged_since(self, spark: SparkSession, last: Compaction) -> DataFrame:
+        rows = self._since(spark, last).drop("batch_id")
+        if last.snapshot:
+            rows = rows.unionByName(self._snapshot(spark, last.snapshot))
+        return self.merged(rows).select(*self.schema.fieldNames())
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The rows as of the last batch."""
-        return self._latest(spark).select(*self.schema.fieldNames())
+        return self._merged_since(spark, self._compaction(spark))
 
     def compact(self, spark: SparkSession) -> DataFrame:
         """Replace the saved history by its current rows and return them."""
-        generation = self._generation(spark)[0] + 1
+        last = self._compaction(spark)
+        newest = self._since(spark, last).agg(F.max("batch_id")).first()[0]
+        generation = last.generation + 1
         snapshot = f"{generation:06d}-{uuid.uuid4().hex}"
-        self._latest(spark).write.parquet(f"{self.root}/snapshots/{snapshot}")
-        self._switch(spark, generation, snapshot)
-        return self.current(spark)
+        self._merged_since(spark, last).write.parquet(f"{self.root}/snapshots/{snapshot}")
+        self._switch(spark, Compaction(generation, snapshot, last.last_batch if newest is None else newest))
+        return self._snapshot(spark, snapshot)
 
-    def _switch(self, spark: SparkSession, generation: int, snapshot: str) -> None:
-        row = spark.createDataFrame([(generation, snapshot)], "generation long, snapshot string")
+    def _switch(self, spark: SparkSession, done: Compaction) -> None:
+        row = spark.createDataFrame([astuple(done)], "generation long, snapshot string, last_batch long")
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/compactions")

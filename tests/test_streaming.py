@@ -158,3 +158,23 @@ def test_results_read_the_same_before_between_and_after_compactions(spark, tmp_p
     clicks = jobs.last_paid_clicks(targets[0])
     clicks.batch_writer(spark)(clicks.current(spark).filter("visitor_id = 'a'"), 3)
     compacted()
+
+
+def test_streams_keep_only_new_rows_per_batch_and_skip_batches_replayed_after_a_compaction(spark, tmp_path):
+    source, target = tmp_path / "sessions", str(tmp_path / "out")
+    # Invented visits: the second file has one visitor of the first.
+    visit = ("a", datetime(2023, 6, 2, 9), "vk", "cpc", "c1", "x")
+    write_files(spark, source, [visit, visit, ("b", *visit[1:])], schemas.SESSIONS, chunks=1)
+    jobs.daily_traffic_stream(spark, str(source), target)
+    write_files(spark, source, [visit], schemas.SESSIONS, chunks=1)
+    got = bag(jobs.daily_traffic_stream(spark, str(source), target))
+    assert got == [("vk", "cpc", visit[1].date(), 4, 2)]
+    assert not [*tmp_path.glob("out/*/state/*")]
+
+    result = jobs.visits_per_visitor(target)
+    result.compact(spark)
+    again = spark.createDataFrame([("vk", "cpc", visit[1].date(), "a", 1)], result.schema)
+    result.batch_writer(spark)(again, 1)
+    assert bag(jobs.daily_traffic(result.current(spark))) == got
+    result.batch_writer(spark)(again, 2)
+    assert bag(jobs.daily_traffic(result.current(spark))) == [("vk", "cpc", visit[1].date(), 5, 2)]
