@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from clicktrail.functions.expressions import day
 from clicktrail.functions.rules import PAID_MEDIUMS, UTM_KEY, WON_STATUS
 from clicktrail.operators.attribution import LEAD_FIELDS, paid_sessions
+from clicktrail.operators.skew import skew_safe_join
 from clicktrail.operators.spend import stack_ads
 from clicktrail.operators.timeline import running
 from clicktrail.plans.runtime import computed_once
@@ -33,9 +34,10 @@ def traceable(leads: DataFrame) -> DataFrame:
 
 
 def clicks_of(visitors: DataFrame, sessions: DataFrame, paid: Iterable[str]) -> DataFrame:
-    """Dated paid sessions of the visitors in ``visitors``."""
-    dated = paid_sessions(sessions, paid).filter(F.col("visit_date").isNotNull())
-    return dated.join(visitors.select("visitor_id").distinct(), "visitor_id", "left_semi")
+    """Dated paid sessions of the visitors in ``visitors``; those of a busy visitor are spread over several tasks."""
+    dated = paid_sessions(sessions, paid).filter(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+    known = visitors.select(F.col("visitor_id").alias("known_id")).distinct()
+    return skew_safe_join(dated, known, "visitor_id", "known_id", "inner").drop("known_id")
 
 
 def lead_sources(sessions: DataFrame, leads: DataFrame, paid: Iterable[str] = PAID_MEDIUMS) -> DataFrame:

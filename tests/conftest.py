@@ -31,3 +31,15 @@ def data_dir():
 @pytest.fixture(scope="session")
 def small_location(data_dir):
     return str(data_dir / "sf0.001")
+
+
+@pytest.fixture()
+def shuffled(spark):
+    """Joins shuffle both sides into a fixed number of tasks, as those of large tables do."""
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in plain}
+    for key, value in plain.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)

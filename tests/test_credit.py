@@ -6,9 +6,11 @@ from datetime import datetime, timedelta
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from clicktrail.functions.rules import PAID_MEDIUMS
 from clicktrail.operators import credit, tagging
+from clicktrail.operators.skew import ROWS_PER_TASK_SETTING
 from clicktrail.plans import jobs, reports
 from clicktrail.sources import schemas
 from clicktrail.sources.tables import Tables
@@ -202,3 +204,22 @@ def test_mistagged_visits_compare_letter_case_and_outer_spaces_only(spark):
     assert got == {("VK", "cpc", " Осень ", "vk", "cpc", ad, 3, 1) for ad in ("осень", "ОСЕНЬ")}
     repaired = visits.replace({"VK": "vk"}, subset=["source"]).replace({" Осень ": "осень"}, subset=["campaign"])
     assert tagging.mistagged_visits(repaired, vk, ya).isEmpty()
+
+
+def test_clicks_of_a_busy_visitor_are_spread_over_tasks(spark, shuffled, tmp_path):
+    # Invented visits: one cookie has nearly all of them.
+    visits = spark.range(4000).select(
+        F.when(F.col("id") % 100 == 0, F.col("id").cast("string")).otherwise("busy").alias("visitor_id"),
+        F.lit(START).cast("timestamp_ntz").alias("visit_date"),
+        *(F.lit(x).alias(c) for c, x in {"source": "vk", "medium": "cpc", "campaign": "c1", "content": "x"}.items()),
+    )
+    visits.write.parquet(str(tmp_path / "visits"))
+    visitors = spark.createDataFrame([("busy",), ("busy",), ("100",), (None,)], "visitor_id string")
+    spark.conf.set(ROWS_PER_TASK_SETTING, "100")
+    try:
+        clicks = credit.clicks_of(visitors, spark.read.parquet(str(tmp_path / "visits")), PAID_MEDIUMS)
+        per_task = [r["count"] for r in clicks.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset(ROWS_PER_TASK_SETTING)
+    assert sum(per_task) == 3961
+    assert max(per_task) < 2000
