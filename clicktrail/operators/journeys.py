@@ -27,13 +27,14 @@ def lead_reasons(sessions: DataFrame, leads: DataFrame, paid: Iterable[str] = PA
     """
     clicked = F.coalesce(F.col("medium").isin(list(paid)), F.lit(False))
     seen = (
-        sessions.join(leads.select("visitor_id").distinct(), "visitor_id", "left_semi")
+        sessions.filter(F.col("visitor_id").isNotNull())
         .groupBy("visitor_id")
         .agg(
             F.max(clicked).alias("clicked"),
             F.max(clicked & F.col("visit_date").isNull()).alias("undated"),
             F.max(F.when(clicked, F.col("visit_date"))).alias("last_click"),
         )
+        .join(leads.select("visitor_id").distinct(), "visitor_id", "left_semi")
     )
     reason = (
         F.when(F.col("visitor_id").isNull(), REASONS[0])
@@ -72,10 +73,10 @@ def conversion_paths(sessions: DataFrame, leads: DataFrame, won_status: int = WO
     deals = leads.filter(F.col("status_id") == won_status).select("visitor_id", "created_at", "amount")
     known = deals.select("visitor_id").distinct()
     firsts = (
-        sessions.filter(F.col("visit_date").isNotNull())
-        .join(known, "visitor_id", "left_semi")
+        sessions.filter(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
         .groupBy("visitor_id", F.lower("source").alias("source"))
         .agg(F.min("visit_date").alias("first_visit"))
+        .join(known, "visitor_id", "left_semi")
         .groupBy("visitor_id")
         .agg(F.sort_array(F.collect_list(F.struct("first_visit", "source"))).alias("sources"))
     )

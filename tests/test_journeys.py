@@ -132,3 +132,9 @@ def test_organic_lift_of_few_days(spark):
     visits, _, vk, ya = edge_data.frames(spark, sessions=[(None, d, "google", "organic", None, None) for d in days])
     got = lift.organic_lift_by_campaign(visits, vk, ya, max_lag=4).collect()
     check_lift(got, visits.collect(), vk.collect() + ya.collect(), 4)
+
+
+def test_a_busy_visitors_visits_are_merged_before_they_meet_the_deals(spark, shuffled, rows, location):
+    tables = Tables(spark, location)
+    plan = journeys.conversion_paths(tables.sessions(), tables.leads())._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftSemi") < plan.index("min(visit_date")
