@@ -69,14 +69,16 @@ def _session_fields(struct_name: str) -> list[Column]:
     return [F.col(f"{struct_name}.{name}").alias(name) for name in ("visit_date", "source", "medium", "campaign")]
 
 
-def latest_session(sessions: DataFrame) -> DataFrame:
+def latest_session(sessions: DataFrame, **extra: Column) -> DataFrame:
     """One row per visitor_id (all NULL ids form one group): the latest of ``sessions``.
 
-    Returns visitor_id, visit_date, source, medium, campaign. A NULL visit_date
-    counts as the latest; repeated rows change nothing.
+    Returns visitor_id, visit_date, source, medium, campaign, and the aggregates
+    ``extra`` by their names. A NULL visit_date counts as the latest; repeated rows
+    change nothing.
     """
     last = F.max(_session_struct()).alias("last")
-    return sessions.groupBy("visitor_id").agg(last).select("visitor_id", *_session_fields("last"))
+    named = (value.alias(name) for name, value in extra.items())
+    return sessions.groupBy("visitor_id").agg(last, *named).select("visitor_id", *_session_fields("last"), *extra)
 
 
 def latest_lead(leads: DataFrame) -> DataFrame:

@@ -227,12 +227,11 @@ class MartStore:
         """
         new = attr.paid_sessions(sessions).select(*SESSION_COLUMNS)
         old = self._visits(newest, self._buckets_of(new)).select(*SESSION_COLUMNS)
-        latest, session = attr.latest_session(old.unionByName(new)), F.struct(*SESSION_COLUMNS)
-        before = old.select(F.col("visitor_id").alias("known_id"), session.alias("before"))
-        merged = latest.join(before, F.col("visitor_id").eqNullSafe(F.col("known_id")), "left").select(
-            *SESSION_COLUMNS, "before", (~session.eqNullSafe(F.col("before"))).alias("moved")
-        )
-        return self._save_visits(merged, version)
+        session = F.struct(*SESSION_COLUMNS)
+        both = old.withColumn("known", session).unionByName(new, allowMissingColumns=True)
+        # A visitor has at most one saved session, so the largest is that one.
+        merged = attr.latest_session(both, before=F.max("known"))
+        return self._save_visits(merged.withColumn("moved", ~session.eqNullSafe(F.col("before"))), version)
 
     @staticmethod
     def _touched_days(moved: DataFrame, with_new_leads: DataFrame, ads: list[DataFrame]) -> DataFrame:
