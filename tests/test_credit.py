@@ -223,3 +223,12 @@ def test_clicks_of_a_busy_visitor_are_spread_over_tasks(spark, shuffled, tmp_pat
         spark.conf.unset(ROWS_PER_TASK_SETTING)
     assert sum(per_task) == 3961
     assert max(per_task) < 2000
+
+
+def test_payback_is_right_when_busy_visitors_are_split(spark, shuffled, location, rows):
+    spark.conf.set(ROWS_PER_TASK_SETTING, "3")
+    try:
+        got = reports.campaign_payback(spark, location).collect()
+        check_payback(got, rows["sessions"], rows["leads"], rows["vk_ads"] + rows["ya_ads"])
+    finally:
+        spark.conf.unset(ROWS_PER_TASK_SETTING)
