@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 
 from clicktrail.functions.rules import PAID_MEDIUMS
 from clicktrail.operators import channels, intervals
+from clicktrail.operators.skew import ROWS_PER_TASK_SETTING
 from clicktrail.plans import reports
 from clicktrail.sources.tables import Tables
 from tests import edge_data
@@ -124,3 +125,14 @@ def test_intervals_are_the_same_on_every_run_and_need_no_leads(spark):
     assert first == again and len(first) == 1 and first[0]["roi_low"] < first[0]["roi"] < first[0]["roi_high"]
     frames = edge_data.frames(spark, sessions=sessions, leads=[], vk_ads=ads, ya_ads=[])
     assert [tuple(r)[3:] for r in intervals.campaign_roi_intervals(*frames).collect()] == [(50, 0.0, -100.0, -100.0, -100.0)]
+
+
+def test_credited_values_are_the_same_when_busy_visitors_are_split(spark, shuffled, location):
+    tables = Tables(spark, location)
+    whole = Counter(map(tuple, intervals.credited_values(tables.sessions(), tables.leads()).collect()))
+    spark.conf.set(ROWS_PER_TASK_SETTING, "3")
+    try:
+        split = Counter(map(tuple, intervals.credited_values(tables.sessions(), tables.leads()).collect()))
+    finally:
+        spark.conf.unset(ROWS_PER_TASK_SETTING)
+    assert whole and split == whole
