@@ -34,10 +34,13 @@ def traceable(leads: DataFrame) -> DataFrame:
 
 
 def clicks_of(visitors: DataFrame, sessions: DataFrame, paid: Iterable[str]) -> DataFrame:
-    """Dated paid sessions of the visitors in ``visitors``; those of a busy visitor are spread over several tasks."""
+    """Dated paid sessions of the visitors in ``visitors``; those of a busy visitor are spread over several tasks.
+
+    The tasks hold the visitors they look for and let the sessions pass by, so sessions are never sorted.
+    """
     dated = paid_sessions(sessions, paid).filter(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
     known = visitors.select(F.col("visitor_id").alias("known_id")).distinct()
-    return skew_safe_join(dated, known, "visitor_id", "known_id", "inner").drop("known_id")
+    return skew_safe_join(dated, known, "visitor_id", "known_id", "inner", hold_small=True).drop("known_id")
 
 
 def lead_sources(sessions: DataFrame, leads: DataFrame, paid: Iterable[str] = PAID_MEDIUMS) -> DataFrame:

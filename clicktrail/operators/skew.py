@@ -78,13 +78,16 @@ def skew_safe_join(
     how: str,
     condition: Column | None = None,
     per_task: int | None = None,
+    hold_small: bool = False,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``big_key == small_key`` (and ``condition``).
 
     ``how`` is ``inner`` or ``left``; ``big`` is the preserved side of a left
     join, and should be read straight from files (see the module notes).
-    ``per_task`` overrides the session's rows per task. The result has the
-    columns of both sides, without the bucket columns.
+    ``per_task`` overrides the session's rows per task. With ``hold_small`` each
+    task keeps its part of ``small`` in memory instead of sorting both sides, so
+    its memory does not grow with ``big``. The result has the columns of both
+    sides, without the bucket columns.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
@@ -101,6 +104,9 @@ def skew_safe_join(
         F.explode(F.when(F.col("heavy_buckets").isNotNull(), each_bucket).otherwise(F.array(F.lit(0)))),
     ).drop("heavy_key", "heavy_buckets")
 
+    if hold_small:
+        small_side = small_side.hint("shuffle_hash")
+
     on = (big_side[big_key] == small_side[small_key]) & (
         big_side["big_bucket"] == small_side["small_bucket"]
     )

@@ -232,3 +232,12 @@ def test_payback_is_right_when_busy_visitors_are_split(spark, shuffled, location
         check_payback(got, rows["sessions"], rows["leads"], rows["vk_ads"] + rows["ya_ads"])
     finally:
         spark.conf.unset(ROWS_PER_TASK_SETTING)
+
+
+@pytest.mark.parametrize("report", [credit.revenue_by_last_click])
+def test_visits_are_not_sorted_to_find_those_of_buyers(spark, shuffled, location, monkeypatch, report):
+    monkeypatch.setattr(credit, "computed_once", lambda df: df)
+    tables = Tables(spark, location)
+    plan = report(tables.sessions(), tables.leads())._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "big_bucket" in line]
+    assert joins and all("ShuffledHashJoin" in line for line in joins)
