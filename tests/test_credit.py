@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clicktrail.functions.rules import PAID_MEDIUMS
-from clicktrail.operators import credit, tagging
+from clicktrail.operators import credit, intervals, tagging
 from clicktrail.operators.skew import ROWS_PER_TASK_SETTING
 from clicktrail.plans import jobs, reports
 from clicktrail.sources import schemas
@@ -234,7 +234,7 @@ def test_payback_is_right_when_busy_visitors_are_split(spark, shuffled, location
         spark.conf.unset(ROWS_PER_TASK_SETTING)
 
 
-@pytest.mark.parametrize("report", [credit.revenue_by_last_click])
+@pytest.mark.parametrize("report", [credit.revenue_by_last_click, intervals.credited_values])
 def test_visits_are_not_sorted_to_find_those_of_buyers(spark, shuffled, location, monkeypatch, report):
     monkeypatch.setattr(credit, "computed_once", lambda df: df)
     tables = Tables(spark, location)
