@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 from clicktrail.functions.rules import PAID_MEDIUMS, UTM_KEY, WON_STATUS
 from clicktrail.operators.credit import last_click_of_deals, tagged_clicks, traceable, won_deals
 from clicktrail.operators.spend import stack_ads
+from clicktrail.plans.runtime import computed_once
 
 # The middle 95 % of 4,000 draws leaves out 2.5 % on each side, give or take 0.25 %.
 DRAWS = 4000
 OUTSIDE = 0.025
 # Tasks among which the values of one campaign are spread.
 SPREAD = 16
-# Campaigns whose sums a task holds at once: 32 MB.
-HELD_CAMPAIGNS = 1000
 
 
 def credited_values(
@@ -53,37 +52,42 @@ def credited_values(
 
 
 def _drawn_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each campaign's revenue in every draw, summed over the rows of a task."""
-    sums: dict[tuple, np.ndarray] = {}
+    """Each campaign's revenue in every draw, summed over the rows of a task, where its rows follow each other."""
+    current, drawn = None, np.zeros(DRAWS)
 
-    def rows() -> pd.DataFrame:
-        return pd.DataFrame([(*campaign, drawn) for campaign, drawn in sums.items()], columns=[*UTM_KEY, "drawn"])
+    def row() -> pd.DataFrame:
+        return pd.DataFrame([(*current, drawn)], columns=[*UTM_KEY, "drawn"])
 
     for batch in batches:
         for *campaign, value, leads, seed in batch.itertuples(index=False):
-            counts = np.random.default_rng(seed % 2**64).poisson(leads, DRAWS)
-            sums[tuple(campaign)] = sums.get(tuple(campaign), 0.0) + value * counts
-            if len(sums) >= HELD_CAMPAIGNS:
-                yield rows()
-                sums.clear()
-    if sums:
-        yield rows()
+            if campaign != current:
+                if current:
+                    yield row()
+                current, drawn = campaign, np.zeros(DRAWS)
+            drawn += value * np.random.default_rng(seed % 2**64).poisson(leads, DRAWS)
+    if current:
+        yield row()
 
 
 def revenue_draws(values: DataFrame) -> DataFrame:
-    """``revenue`` per campaign and ``draw``, for the rows of :func:`credited_values`.
+    """``drawn``, the revenue in every draw, for the rows of :func:`credited_values`.
 
-    Every row's draws are seeded by its content, so that a repeated task gives the same result.
+    A campaign has up to ``SPREAD`` rows, whose sum is its revenue. Each value's draws are seeded by its
+    content, so that a repeated task gives the same result. Drawing takes long for few bytes, so every core
+    gets a task, which holds one campaign at a time, however many there are.
     """
+    tasks = values.sparkSession.sparkContext.defaultParallelism
     seeded = values.select(*UTM_KEY, "value", "leads", F.xxhash64(*UTM_KEY, "value").alias("seed"))
-    spread = seeded.repartition(*UTM_KEY, F.pmod("seed", F.lit(SPREAD)))
-    schema = ", ".join(f"{c} string" for c in UTM_KEY) + ", drawn array<double>"
-    return (
-        spread.mapInPandas(_drawn_sums, schema)
-        .select(*UTM_KEY, F.posexplode("drawn").alias("draw", "revenue"))
-        .groupBy(*UTM_KEY, "draw")
-        .agg(F.sum("revenue").alias("revenue"))
-    )
+    spread = seeded.repartition(tasks, *UTM_KEY, F.pmod("seed", F.lit(SPREAD))).sortWithinPartitions(*UTM_KEY, "value")
+    return spread.mapInPandas(_drawn_sums, ", ".join(f"{c} string" for c in UTM_KEY) + ", drawn array<double>")
+
+
+def _middle(parts: pd.DataFrame) -> pd.DataFrame:
+    """The bounds of the middle 95 % of one campaign's draws."""
+    # Sorted first, so that the order in which the parts arrive does not touch the sums.
+    drawn = np.sort(np.sort(np.stack(parts["drawn"]), axis=0).sum(axis=0))
+    beyond = int(DRAWS * OUTSIDE)
+    return parts[list(UTM_KEY)].head(1).assign(low=drawn[beyond - 1], high=drawn[DRAWS - beyond])
 
 
 def campaign_roi_intervals(
@@ -99,17 +103,11 @@ def campaign_roi_intervals(
     Campaigns that no lead is credited to, such as those with a NULL tag, have -100 in all three columns.
     """
     cost = stack_ads(vk_ads, ya_ads).groupBy(*UTM_KEY).agg(F.sum("daily_spent").alias("total_cost")).filter("total_cost > 0")
-    values = credited_values(sessions, leads, paid, won_status)
-    earned = values.groupBy(*UTM_KEY).agg(F.sum(F.col("value") * F.col("leads")).alias("revenue"))
-    ordered = F.sort_array(F.collect_list("revenue"))
-    beyond = int(DRAWS * OUTSIDE)
-    bounds = (
-        revenue_draws(values)
-        .groupBy(*UTM_KEY)
-        .agg(ordered.alias("drawn"))
-        .select(*UTM_KEY, F.col("drawn")[beyond - 1].alias("low"), F.col("drawn")[DRAWS - beyond].alias("high"))
-    )
     key = list(UTM_KEY)
+    values = computed_once(credited_values(sessions, leads, paid, won_status).join(cost, key, "left_semi"))
+    earned = values.groupBy(*UTM_KEY).agg(F.sum(F.col("value") * F.col("leads")).alias("revenue"))
+    schema = ", ".join(f"{c} string" for c in UTM_KEY) + ", low double, high double"
+    bounds = revenue_draws(values).groupBy(*UTM_KEY).applyInPandas(_middle, schema)
     both = cost.join(earned, key, "left").join(bounds, key, "left").fillna(0.0, ["revenue", "low", "high"])
 
     def roi(revenue: str) -> Column:

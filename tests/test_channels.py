@@ -3,8 +3,10 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
+from pyspark.sql import functions as F
 
 from clicktrail.functions.rules import PAID_MEDIUMS
 from clicktrail.operators import channels, intervals
@@ -127,6 +129,25 @@ def test_intervals_are_the_same_on_every_run_and_need_no_leads(spark):
     assert [tuple(r)[3:] for r in intervals.campaign_roi_intervals(*frames).collect()] == [(50, 0.0, -100.0, -100.0, -100.0)]
 
 
+def test_draws_of_many_campaigns_are_spread_and_held_one_at_a_time(spark):
+    columns = "utm_source string, utm_medium string, utm_campaign string, value double, leads long"
+    values = spark.createDataFrame([("vk", "cpc", f"c{i % 50}", float(i), 1) for i in range(5000)], columns)
+    drawn = intervals.revenue_draws(values).select("utm_campaign", F.size("drawn"), F.spark_partition_id()).collect()
+    assert {size for _, size, _ in drawn} == {intervals.DRAWS}
+    assert len({task for *_, task in drawn}) > 1
+    assert max(Counter(campaign for campaign, *_ in drawn).values()) <= intervals.SPREAD
+
+    taken = []
+
+    def batches():
+        for i in range(3):
+            taken.append(i)
+            yield pd.DataFrame([("vk", "cpc", f"c{i}", 1.0, 1, i)])
+
+    assert next(intervals._drawn_sums(batches()))["utm_campaign"].tolist() == ["c0"]
+    assert taken == [0, 1]
+
+
 def test_credited_values_are_the_same_when_busy_visitors_are_split(spark, shuffled, location):
     tables = Tables(spark, location)
     whole = Counter(map(tuple, intervals.credited_values(tables.sessions(), tables.leads()).collect()))
