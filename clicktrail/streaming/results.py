@@ -33,7 +33,8 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str)
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as missing:
         if "PATH_NOT_FOUND" in str(missing):
-            return spark.createDataFrame([], schema)
+            # The limit lets Spark see that there are no rows, so it starts no tasks to look for them.
+            return spark.createDataFrame([], schema).limit(0)
         raise
 
 
